@@ -13,7 +13,7 @@ from parkcast.functions import format_stamp, parse_int
 from parkcast.functions.text import loose_key
 from parkcast.operators.sequences import runs, with_previous
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
-from parkcast.session import work_path
+from parkcast.session import ship_package, work_path
 from parkcast.sources.feed import LOG_COLUMNS, append_readings, ingest_entities, scan_readings
 from parkcast.tables import read_table
 
@@ -226,6 +226,7 @@ FROM u
 
 def name_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Feed names matching no car park exactly, with their loose match."""
+    ship_package(spark)
     names = (read_table(spark, root, "feed_snapshots", "name")
              .select(F.col("name").getField("value").alias("name")).where(F.col("name").isNotNull())
              .groupBy("name").agg(F.count(F.lit(1)).alias("rows")))
