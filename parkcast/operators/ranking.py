@@ -28,3 +28,21 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
            .where(F.col("_r") <= k).drop("_r", "_bucket"))
     ranked = pre.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col(rank_col) <= k)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` (a total order) without a
+    single-partition window.
+
+    Rows are range-partitioned on the order; each range is numbered on its
+    own and shifted by the row count of the ranges before it.  The offset
+    table has one row per range, so broadcasting it is bounded by the
+    partition count, not the data."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, (F.col("_off") + F.col("_i")).cast("int")).drop("_pid", "_i", "_off"))
