@@ -107,3 +107,18 @@ def weekday_name(n) -> Column:
     n = _col(n)
     names = F.array(*[F.lit(x) for x in WEEKDAY_NAMES])
     return F.when((n >= 1) & (n <= 7), F.element_at(names, n.cast("int")))
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def event_time(ts) -> Column:
+    """A zone-less wall-clock timestamp as an event-time TIMESTAMP (read as
+    UTC, whatever the session zone), as watermarks require."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
+
+
+def wall_clock(ts) -> Column:
+    """Inverse of :func:`event_time`: back to TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())

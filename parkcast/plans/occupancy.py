@@ -28,7 +28,7 @@ CLEAN_READINGS_SQL = """
 WITH flat AS (
   SELECT name.value AS name,
          TRY_CAST(trunc(TRY_CAST(trim(availableSpotNumber.value) AS DOUBLE)) AS INTEGER) AS free,
-         fetched_at AS ts, id, fetched_at
+         fetched_at AS ts, id, fetched_at, landed_at
   FROM feed_snapshots),
 joined AS (
   SELECT f.*, c.capacity, c.city, CAST(f.free AS DOUBLE) / c.capacity AS ratio
@@ -254,3 +254,20 @@ def approx_ratio_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     return (load_features(spark, root).groupBy("name")
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
             .select("name", "readings", F.col("q")[0].alias("p50_ratio"), F.col("q")[1].alias("p90_ratio")))
+
+
+LATEST_OCCUPANCY_UPSERT_SQL = f"""
+WITH c AS ({CLEAN_READINGS_SQL}),
+a AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY ts DESC, landed_at DESC, free ASC) AS rn
+      FROM c WHERE reject_reason IS NULL)
+SELECT name, ts, landed_at, free, ratio, occupation FROM a WHERE rn = 1
+"""
+
+
+def latest_occupancy_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current-occupancy table: newest accepted reading per car park,
+    built with the same merge the streaming job applies per batch."""
+    from parkcast.operators.current import merge_latest
+    from parkcast.streaming.occupancy import accepted_latest_rows
+    feed = read_table(spark, root, "feed_snapshots")
+    return merge_latest(None, accepted_latest_rows(feed, read_table(spark, root, "car_parks")))
