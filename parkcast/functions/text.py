@@ -12,9 +12,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def match_key(texts: pd.Series) -> pd.Series:
     """Loose matching key: NFC form, outer white space removed, lower case."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
