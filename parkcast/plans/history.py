@@ -30,12 +30,12 @@ def persist_response_history(spark: SparkSession, root: str) -> DataFrame:
 
 PIVOT_HISTORY_SQL = """
 SELECT recv_time,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'predictionId') AS prediction_id,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'socketId') AS socket_id,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'predictionValue') AS prediction_value,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'name') AS name,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'weekday') AS weekday,
-       arg_min(attr_value, doc_id) FILTER (WHERE attr_name = 'time') AS time,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'predictionId') AS prediction_id,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'socketId') AS socket_id,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'predictionValue') AS prediction_value,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'name') AS name,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'weekday') AS weekday,
+       arg_min_null(attr_value, doc_id) FILTER (WHERE attr_name = 'time') AS time,
        MAX(doc_id) AS last_doc
 FROM history_rows GROUP BY recv_time
 """
