@@ -91,8 +91,7 @@ def type_tag(c) -> Column:
 
 def request_id(sent_at) -> Column:
     """``p-`` plus the epoch milliseconds of the send time (wall clock read as UTC)."""
-    millis = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                              _col(sent_at).cast("timestamp_ntz"))
+    millis = (wall_micros(_col(sent_at)) / 1_000).cast("long")
     return F.concat(F.lit("p-"), millis.cast("string"))
 
 
@@ -109,16 +108,46 @@ def weekday_name(n) -> Column:
     return F.when((n >= 1) & (n <= 7), F.element_at(names, n.cast("int")))
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value, built
+    from its wall-clock fields.  Spark's own differences of NTZ values can
+    move a wall time that falls into a daylight-saving gap of the session
+    zone; these fields never move."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (days * 86_400_000_000 + F.hour(ts).cast("long") * 3_600_000_000
+            + F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
+
+
+def micros_between(start, end) -> Column:
+    return wall_micros(end) - wall_micros(start)
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return (micros_between(start, end) / 1_000_000).cast("long")
+
+
+def millis_between(start, end) -> Column:
+    return (micros_between(start, end) / 1_000).cast("long")
+
+
+def minutes_between(start, end) -> Column:
+    return (micros_between(start, end) / 60_000_000).cast("long")
+
+
+def from_wall_micros(micros) -> Column:
+    """TIMESTAMP_NTZ from :func:`wall_micros`."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=_col(micros) / 1_000_000)
 
 
 def event_time(ts) -> Column:
     """A zone-less wall-clock timestamp as an event-time TIMESTAMP (read as
     UTC, whatever the session zone), as watermarks require."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
+    return F.timestamp_micros(wall_micros(ts))
 
 
 def wall_clock(ts) -> Column:
     """Inverse of :func:`event_time`: back to TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
+    return from_wall_micros(F.unix_micros(_col(ts)))

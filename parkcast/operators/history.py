@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkcast.functions import hour_label, weekday_name
+from parkcast.functions import hour_label, wall_micros, weekday_name
 from parkcast.operators.ranking import global_rank
 from parkcast.sources.notifications import RESPONSE_ATTRS, RESPONSE_BODY, entities
 
@@ -22,8 +22,7 @@ def iso_millis(ts) -> F.Column:
     """Wall-clock ISO text with milliseconds and a Z suffix, built from the
     parts so no session zone applies."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    millis = F.floor(F.pmod(micros, F.lit(1_000_000)) / 1000).cast("int")
+    millis = F.floor(F.pmod(wall_micros(ts), F.lit(1_000_000)) / 1000).cast("int")
     return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(ts), F.month(ts), F.dayofmonth(ts),
                            F.hour(ts), F.minute(ts), F.second(ts), millis)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.functions import format_stamp, parse_int
+from parkcast.functions import format_stamp, micros_between, minutes_between, parse_int, seconds_between
 from parkcast.functions.text import loose_key
 from parkcast.operators.sequences import runs, with_previous
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
@@ -115,7 +115,7 @@ FROM l GROUP BY 1
 def late_arrival_report(spark: SparkSession, root: str, late_seconds: int = 3600) -> DataFrame:
     """Per reading date: rows, late rows, rows landing on a later date, worst lag."""
     feed = read_table(spark, root, "feed_snapshots", "fetched_at", "landed_at")
-    lag = F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("landed_at"))
+    lag = seconds_between("fetched_at", "landed_at")
     return (feed.withColumn("lag", lag)
             .groupBy(F.to_date("fetched_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("lag") >= late_seconds, 1)).alias("late_rows"),
@@ -138,10 +138,10 @@ def feed_gaps(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
     """Stretches longer than ``minutes`` in which a feed entity sent nothing."""
     d = read_table(spark, root, "feed_snapshots", "id", "fetched_at").distinct()
     p = with_previous(d, ["id"], ["fetched_at"], ["fetched_at"], F.to_date("fetched_at"))
-    gap = p.where(F.col("fetched_at") > F.col("prev_fetched_at") + F.make_dt_interval(mins=F.lit(minutes)))
+    gap = p.where(micros_between("prev_fetched_at", "fetched_at") > minutes * 60_000_000)
     return gap.select(F.col("id").alias("entity_id"), F.col("prev_fetched_at").alias("gap_start"),
                       F.col("fetched_at").alias("gap_end"),
-                      F.timestamp_diff("MINUTE", F.col("prev_fetched_at"), F.col("fetched_at")).alias("gap_minutes"))
+                      minutes_between("prev_fetched_at", "fetched_at").alias("gap_minutes"))
 
 
 STUCK_SENSOR_RUNS_SQL = """
@@ -208,7 +208,7 @@ def full_episodes(spark: SparkSession, root: str, fullest: int = 10) -> DataFram
     return (labelled.where("is_full").groupBy("name", "run_id")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"))
             .select("name", "start_ts", "end_ts", "readings",
-                    F.timestamp_diff("MINUTE", F.col("start_ts"), F.col("end_ts")).alias("minutes")))
+                    minutes_between("start_ts", "end_ts").alias("minutes")))
 
 
 # ---------------------------------------------------------------- naming

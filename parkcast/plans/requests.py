@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkcast.functions import millis_between, seconds_between
 from parkcast.operators.entities import (
     decode_requests, decode_responses, encode_responses, quarantine_requests, submit_requests, valid,
 )
@@ -282,7 +283,7 @@ def request_response_latency(spark: SparkSession, root: str) -> DataFrame:
     answered = (_valid_responses(spark, root).groupBy("socket_id", "prediction_id")
                 .agg(F.min("received_at").alias("first_response_at"), F.count(F.lit(1)).alias("responses")))
     return (sent.join(answered, ["socket_id", "prediction_id"])
-            .withColumn("latency_ms", F.timestamp_diff("MILLISECOND", F.col("sent_at"), F.col("first_response_at"))))
+            .withColumn("latency_ms", millis_between("sent_at", "first_response_at")))
 
 
 UNANSWERED_REQUESTS_SQL = f"""
@@ -342,7 +343,7 @@ def session_activity(spark: SparkSession, root: str) -> DataFrame:
     return (sessions.join(per, "socket_id", "left")
             .select("socket_id", F.coalesce("submissions", F.lit(0)).alias("submissions"),
                     F.coalesce("car_parks", F.lit(0)).alias("car_parks"), "first_sent_at", "last_sent_at",
-                    F.timestamp_diff("SECOND", F.col("connected_at"), F.col("disconnected_at")).alias("duration_seconds")))
+                    seconds_between("connected_at", "disconnected_at").alias("duration_seconds")))
 
 
 PREDICTION_DEMAND_SQL = f"""
