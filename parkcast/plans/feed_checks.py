@@ -240,7 +240,7 @@ def name_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- coverage
 
-def approx_distinct_per_day(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_per_day(spark: SparkSession, root: str, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct feed entities and names per day.
 
     HyperLogLog sketches give the estimates in one partial aggregation.  A

@@ -19,7 +19,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with traffic; the others are dimensions.
+FACT_TABLES = ("feed_snapshots", "form_submissions", "request_notifications", "response_notifications",
+               "history_rows", "entity_updates")
+
+
 def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """Read one table; with ``columns``, only those columns."""
+    """Read one table; with ``columns``, only those columns.
+
+    A fact table stored as very few row groups scans in fewer tasks than
+    there are cores, and every narrow step after the scan inherits that.
+    Such a scan is spread round-robin over the cores; column pruning still
+    reaches the file.  Inputs with many splits, as on a real lake, and the
+    small dimension tables are left alone."""
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    cores = spark.sparkContext.defaultParallelism
+    if name in FACT_TABLES and df.rdd.getNumPartitions() * 2 < cores:
+        df = df.repartition(cores)
+    return df

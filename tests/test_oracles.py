@@ -1,11 +1,16 @@
-"""Jobs against their reference SQL, run in DuckDB over the same tables."""
+"""Jobs against their reference SQL, run in DuckDB over the same tables:
+the sf0.01 tables and a small copy with NULLs, repeated rows and keys."""
+
+import os
 
 import pytest
 
 from parkcast.plans import feed_checks, history, model, occupancy, requests, routing
 
 from .compare import assert_same
-from .conftest import SF001
+from .conftest import DATA_DIR, SF001
+
+ODD = os.path.join(DATA_DIR, "odd")
 
 CASES = [
     (occupancy.flatten_readings_job, occupancy.FLATTEN_READINGS_SQL),
@@ -67,6 +72,11 @@ def test_job_matches_sql(spark, job, sql):
     assert_same(job(spark, SF001), SF001, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    assert_same(job(spark, ODD), ODD, sql)
+
+
 def test_approximations_stay_within_bounds(spark):
     import duckdb
     from parkcast.tables import table_path
