@@ -86,3 +86,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    For an intermediate that several branches of a job read: it is computed
+    once, and its lineage is cut, so a lost executor recomputes from the
+    checkpoint instead of the whole chain."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
