@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkcast.operators.readings import accepted, clean_readings, flatten_entities
+
 CURRENT_COLUMNS = ("name", "ts", "landed_at", "free", "ratio", "occupation")
 
 
@@ -23,3 +25,8 @@ def merge_latest(current: DataFrame | None, readings: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*CURRENT_COLUMNS[1:]), F.struct("ts", "landed_at", -F.col("free")))
     return rows.groupBy("name").agg(newest.alias("_n")).select(
         "name", *[F.col("_n").getField(c).alias(c) for c in CURRENT_COLUMNS[1:]])
+
+
+def accepted_latest_rows(feed: DataFrame, car_parks: DataFrame) -> DataFrame:
+    """Accepted readings with their landing time, in current-table columns."""
+    return accepted(clean_readings(flatten_entities(feed, "landed_at"), car_parks)).select(*CURRENT_COLUMNS)

@@ -143,9 +143,9 @@ def request_patches(requests: DataFrame, entity_id: Column | None = None,
             "month": "month", "day": "day", "weekday": "weekday", "time": "hour"}
     attrs = F.array(*[F.struct(F.lit(k).alias("attr_name"), F.col(v).cast("string").alias("attr_value"))
                       for k, v in wire.items()])
-    patched = confirmed.select(
-        (F.monotonically_increasing_id() + F.lit(seq_base + 1)).alias("patch_seq"),
-        F.col("sent_at").alias("ts"), entity_id.alias("entity_id"), F.lit(entity_type).alias("entity_type"),
-        F.explode(attrs).alias("a"))
+    numbered = confirmed.withColumn("patch_seq", F.monotonically_increasing_id() + F.lit(seq_base + 1))
+    patched = numbered.select(
+        "patch_seq", F.col("sent_at").alias("ts"), entity_id.alias("entity_id"),
+        F.lit(entity_type).alias("entity_type"), F.explode(attrs).alias("a"))
     return patched.select("patch_seq", "ts", "entity_id", "entity_type", F.col("a.attr_name").alias("attr_name"),
                           type_tag(F.col("a.attr_value")).alias("attr_type"), F.col("a.attr_value").alias("attr_value"))

@@ -115,6 +115,18 @@ def predict_free(model: PipelineModel, rows: DataFrame, out: str = "predicted_fr
     return scored.select(*rows.columns, round_prediction("prediction").alias(out))
 
 
+def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Predict a class for requests (name, weekday 1-7, hour, month) whose
+    name the model knows; others get ``reject_reason`` 'unknown_name'."""
+    known = known_names(spark, model).withColumn("_known", F.lit(True))
+    marked = requests.join(F.broadcast(known), "name", "left")
+    scored = predict_class(model, marked.where(F.col("_known").isNotNull()).drop("_known"), "prediction_value")
+    unknown = (marked.where(F.col("_known").isNull()).drop("_known")
+               .withColumn("prediction_value", F.lit(None).cast("int")))
+    return (scored.withColumn("reject_reason", F.lit(None).cast("string"))
+            .unionByName(unknown.withColumn("reject_reason", F.lit("unknown_name"))))
+
+
 def accuracy_report(predictions: DataFrame, label: str = "occupation", prediction: str = "prediction") -> DataFrame:
     """One row: held-out rows, accuracy and the most frequent class's share."""
     per_class = predictions.groupBy(label).agg(F.count(F.lit(1)).alias("n"),

@@ -104,24 +104,12 @@ def train_free_space_regressor(spark: SparkSession, root: str, store: str | None
     return m.predict_free(model, rows)
 
 
-def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Predict a class for requests (name, weekday 1-7, hour, month) whose
-    name the model knows; others get ``reject_reason`` 'unknown_name'."""
-    known = m.known_names(spark, model).withColumn("_known", F.lit(True))
-    marked = requests.join(F.broadcast(known), "name", "left")
-    scored = m.predict_class(model, marked.where(F.col("_known").isNotNull()).drop("_known"), "prediction_value")
-    unknown = (marked.where(F.col("_known").isNull()).drop("_known")
-               .withColumn("prediction_value", F.lit(None).cast("int")))
-    return (scored.withColumn("reject_reason", F.lit(None).cast("string"))
-            .unionByName(unknown.withColumn("reject_reason", F.lit("unknown_name"))))
-
-
 def score_batch_requests(spark: SparkSession, root: str) -> DataFrame:
     """Score every confirmed form submission with the current model."""
     confirmed = (_submitted(spark, root).where(F.col("status") == "CONFIRMATION")
                  .select("socket_id", "prediction_id", "name", "month", (F.col("weekday") + 1).alias("weekday"),
                          "hour"))
-    return score_requests(spark, current_model(spark, root), confirmed).select(
+    return m.score_requests(spark, current_model(spark, root), confirmed).select(
         "socket_id", "prediction_id", "name", "month", "weekday", "hour", "prediction_value", "reject_reason")
 
 

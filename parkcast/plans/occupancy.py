@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parkcast.operators.current import accepted_latest_rows, merge_latest
 from parkcast.operators.ranking import top_k_per_group
 from parkcast.operators.readings import clean_readings, flatten_entities, occupancy_features
 from parkcast.tables import read_table
@@ -267,7 +268,5 @@ SELECT name, ts, landed_at, free, ratio, occupation FROM a WHERE rn = 1
 def latest_occupancy_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current-occupancy table: newest accepted reading per car park,
     built with the same merge the streaming job applies per batch."""
-    from parkcast.operators.current import merge_latest
-    from parkcast.streaming.occupancy import accepted_latest_rows
     feed = read_table(spark, root, "feed_snapshots")
     return merge_latest(None, accepted_latest_rows(feed, read_table(spark, root, "car_parks")))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState
 from parkcast.functions import event_time, wall_clock
 from parkcast.operators.entities import decode_requests, encode_responses
 from parkcast.operators.history import to_attribute_rows
+from parkcast.operators.model import score_requests
 from parkcast.session import ship_package
 from parkcast.sources.history import with_doc_ids
 from parkcast.sources.notifications import REQUEST_BODY, is_json, read_notification_stream
@@ -120,7 +121,6 @@ SCORED_COLUMNS = ("socket_id", "prediction_id", "name", "weekday", "hour", "pred
 def score_decoded(spark: SparkSession, model: PipelineModel, decoded: DataFrame) -> DataFrame:
     """Score valid decoded requests with a known name; keep every other row
     with its reason.  Weekday goes back to the wire scale (0 Sunday)."""
-    from parkcast.plans.model import score_requests
     ok = decoded.where(F.col("reject_reason").isNull()).select("socket_id", "prediction_id", "name", "weekday",
                                                                "hour", "month")
     scored = score_requests(spark, model, ok)
