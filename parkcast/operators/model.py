@@ -118,6 +118,7 @@ def predict_free(model: PipelineModel, rows: DataFrame, out: str = "predicted_fr
 def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Predict a class for requests (name, weekday 1-7, hour, month) whose
     name the model knows; others get ``reject_reason`` 'unknown_name'."""
+    # Bounded by the model's vocabulary, which the driver already holds.
     known = known_names(spark, model).withColumn("_known", F.lit(True))
     marked = requests.join(F.broadcast(known), "name", "left")
     scored = predict_class(model, marked.where(F.col("_known").isNotNull()).drop("_known"), "prediction_value")

@@ -253,6 +253,7 @@ def approx_distinct_per_day(spark: SparkSession, root: str, rsd: float = 0.015,
                                   F.approx_count_distinct("id", rsd).alias("est_entities"),
                                   F.approx_count_distinct("name", rsd).alias("est_names"))
     small = est.where((F.col("est_entities") < exact_below) | (F.col("est_names") < exact_below)).select("day")
+    # At most one row per calendar day of the data.
     exact = (feed.join(F.broadcast(small), "day", "left_semi").groupBy("day")
              .agg(F.count_distinct("id").alias("ex_entities"), F.count_distinct("name").alias("ex_names")))
     return (est.join(exact, "day", "left")

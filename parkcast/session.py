@@ -66,15 +66,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on executors.
+    """Make this package importable by Python workers of a local session.
 
-    Operators that run pandas code on executors call this.  When the package
-    is installed on every node it is harmless; otherwise a zip of it is added
-    with ``addPyFile`` once per Spark application."""
+    Operators that run pandas code on executors call this.  A local session
+    gets a zip of the package through ``addPyFile`` once per application; on
+    a cluster the package is deployed with the job (``--py-files`` or an
+    installed wheel), so nothing is done there."""
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="parkcast-py-"), "parkcast.zip")
