@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkcast.session import materialize
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", buckets: int = 64, spread: Sequence[str] | None = None) -> DataFrame:
@@ -37,9 +39,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     Rows are range-partitioned on the order; each range is numbered on its
     own and shifted by the row count of the ranges before it.  The offset
     table has one row per range, so broadcasting it is bounded by the
-    partition count, not the data."""
+    partition count, not the data.  The partitioned rows are materialised
+    once, so the numbering and the counts see the same ranges."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -59,3 +59,10 @@ def test_global_rank_and_top_k(spark):
     for g in range(3):
         expect = sorted((r.v for r in df.where(F.col("g") == g).collect()), reverse=True)[:3]
         assert sorted([r.v for r in top if r.g == g], reverse=True) == expect
+
+
+def test_global_rank_on_shuffled_input(spark):
+    # Round-robin input and adaptive coalescing must not shift the ranks.
+    df = spark.range(0, 5000).repartition(8).select((F.col("id") * 37 % 5000).alias("v"))
+    ranked = sorted((r.rank, r.v) for r in global_rank(df, [F.col("v").desc()]).collect())
+    assert ranked == [(i + 1, 4999 - i) for i in range(5000)]
