@@ -39,22 +39,25 @@ def build_session(master: str = "local[*]", app: str = "parkcast",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
-    local-mode session without one gets a fresh private folder once; any other
-    session must be configured with shared storage.
-    """
+    Reads ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    context).  A local-mode session without one gets one private folder for
+    the whole application; any other session must be configured with shared
+    storage."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    app_id = spark.sparkContext.applicationId
-    if app_id not in _LOCAL_ROOTS:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        _LOCAL_ROOTS[app_id] = tempfile.mkdtemp(prefix="parkcast-")
-        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app_id], "checkpoints"))
-    return _LOCAL_ROOTS[app_id]
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    local = tempfile.mkdtemp(prefix="parkcast-")
+    _LOCAL_ROOTS[sc.applicationId] = local
+    sc.setCheckpointDir(os.path.join(local, "checkpoints"))
+    return local
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
