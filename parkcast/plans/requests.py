@@ -376,3 +376,29 @@ def demand_vs_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return (_demand(spark, root).join(occ, ["name", "weekday", "hour"], "left")
             .select("name", "weekday", "hour", "requests", F.coalesce("readings", F.lit(0)).alias("readings"),
                     "mean_class"))
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH s AS (SELECT DISTINCT socket_id, status FROM ({SUBMITTED_SQL})),
+d AS (SELECT DISTINCT socket_id FROM ({DELIVER_RESPONSES_SQL}))
+SELECT CAST(connected_at AS DATE) AS day, COUNT(*) AS sessions,
+       COUNT(*) FILTER (WHERE socket_id IN (SELECT socket_id FROM s)) AS submitted,
+       COUNT(*) FILTER (WHERE socket_id IN (SELECT socket_id FROM s WHERE status = 'CONFIRMATION')) AS confirmed,
+       COUNT(*) FILTER (WHERE socket_id IN (SELECT socket_id FROM d)) AS answered
+FROM sessions GROUP BY 1
+"""
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of connection: sessions, and how many of them submitted a
+    request, had one confirmed, and received a delivered answer."""
+    per_socket = (_submitted(spark, root).groupBy("socket_id")
+                  .agg(F.max((F.col("status") == "CONFIRMATION").cast("int")).alias("_confirmed"))
+                  .withColumn("_submitted", F.lit(1)))
+    answered = deliver_responses(spark, root).select("socket_id").distinct().withColumn("_answered", F.lit(1))
+    sessions = read_table(spark, root, "sessions", "socket_id", "connected_at")
+    joined = sessions.join(per_socket, "socket_id", "left").join(answered, "socket_id", "left")
+    return (joined.groupBy(F.to_date("connected_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("_submitted").alias("submitted"),
+                 F.sum(F.coalesce("_confirmed", F.lit(0))).cast("long").alias("confirmed"),
+                 F.count("_answered").alias("answered")))

@@ -50,6 +50,7 @@ CASES = [
     (requests.session_activity, requests.SESSION_ACTIVITY_SQL),
     (requests.prediction_demand, requests.PREDICTION_DEMAND_SQL),
     (requests.demand_vs_occupancy, requests.DEMAND_VS_OCCUPANCY_SQL),
+    (requests.session_funnel, requests.SESSION_FUNNEL_SQL),
     (routing.entity_state_job, routing.ENTITY_STATE_SQL),
     (routing.detect_changes_job, routing.DETECT_CHANGES_SQL),
     (routing.match_subscriptions_job, routing.MATCH_SUBSCRIPTIONS_SQL),
