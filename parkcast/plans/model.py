@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from parkcast.operators import model as m
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
-from parkcast.plans.requests import _submitted
+from parkcast.plans.requests import submitted_requests
 from parkcast.session import work_path
 from parkcast.tables import read_table
 
@@ -106,7 +106,7 @@ def train_free_space_regressor(spark: SparkSession, root: str, store: str | None
 
 def score_batch_requests(spark: SparkSession, root: str) -> DataFrame:
     """Score every confirmed form submission with the current model."""
-    confirmed = (_submitted(spark, root).where(F.col("status") == "CONFIRMATION")
+    confirmed = (submitted_requests(spark, root).where(F.col("status") == "CONFIRMATION")
                  .select("socket_id", "prediction_id", "name", "month", (F.col("weekday") + 1).alias("weekday"),
                          "hour"))
     return m.score_requests(spark, current_model(spark, root), confirmed).select(

@@ -181,14 +181,16 @@ SELECT socket_id, prediction_id, name, year, month, day, weekday, hour, status F
 """
 
 
-def _submitted(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+def submitted_requests(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+    """Form submissions with their dated request fields, status and send
+    time; ``distinct`` counts exact repeated submissions once."""
     form = read_table(spark, root, "form_submissions")
     return submit_requests(form.distinct() if distinct else form)
 
 
 def submit_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
     """Per form submission: dated request fields and CONFIRMATION or ERROR."""
-    return _submitted(spark, root).drop("sent_at")
+    return submitted_requests(spark, root).drop("sent_at")
 
 
 LATEST_REQUESTS_SQL = """
@@ -299,7 +301,7 @@ FROM g WHERE NOT EXISTS (SELECT 1 FROM ({VALID_RESPONSES_SQL}) r
 
 def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed requests that never received a valid answer."""
-    confirmed = _submitted(spark, root).where(F.col("status") == "CONFIRMATION")
+    confirmed = submitted_requests(spark, root).where(F.col("status") == "CONFIRMATION")
     firsts = (confirmed.groupBy("socket_id", "prediction_id")
               .agg(F.min(F.struct("sent_at", "name")).alias("_f"))
               .select("socket_id", "prediction_id", F.col("_f.sent_at").alias("sent_at"), F.col("_f.name").alias("name")))
@@ -353,7 +355,7 @@ FROM ({SUBMITTED_DISTINCT_SQL}) WHERE status = 'CONFIRMATION' GROUP BY 1, 2, 3
 
 
 def _demand(spark: SparkSession, root: str) -> DataFrame:
-    return (_submitted(spark, root, distinct=True).where(F.col("status") == "CONFIRMATION")
+    return (submitted_requests(spark, root, distinct=True).where(F.col("status") == "CONFIRMATION")
             .groupBy("name", (F.col("weekday") + 1).alias("weekday"), "hour")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("socket_id").alias("sessions")))
 
@@ -392,7 +394,7 @@ FROM sessions GROUP BY 1
 def session_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per day of connection: sessions, and how many of them submitted a
     request, had one confirmed, and received a delivered answer."""
-    per_socket = (_submitted(spark, root).groupBy("socket_id")
+    per_socket = (submitted_requests(spark, root).groupBy("socket_id")
                   .agg(F.max((F.col("status") == "CONFIRMATION").cast("int")).alias("_confirmed"))
                   .withColumn("_submitted", F.lit(1)))
     answered = deliver_responses(spark, root).select("socket_id").distinct().withColumn("_answered", F.lit(1))
