@@ -59,7 +59,7 @@ def free_ratio(free, capacity) -> Column:
 
 def occupancy_decile(ratio) -> Column:
     """Ten minus the free share in tenths, rounded half away from zero."""
-    return (F.lit(10) - F.round(_col(ratio) * 10).cast("int"))
+    return F.try_subtract(F.lit(10), F.round(_col(ratio) * 10).try_cast("int"))
 
 
 def occupancy_class(decile) -> Column:

@@ -36,7 +36,7 @@ def decode_request_entities(ents: DataFrame, keep=("received_at",)) -> DataFrame
         _value("name").alias("name"),
         target.alias("target_date"),
         month.alias("month"),
-        (parse_int(_value("weekday")) + 1).alias("weekday"),
+        F.try_add(parse_int(_value("weekday")), F.lit(1)).alias("weekday"),
         parse_int(_value("time")).alias("hour"),
     )
     bad = (F.col("name").isNull() | F.col("socket_id").isNull() | F.col("prediction_id").isNull()
@@ -57,7 +57,7 @@ def decode_response_entities(ents: DataFrame, keep=("received_at",)) -> DataFram
         _value("predictionId").alias("prediction_id"),
         parse_int(_value("predictionValue")).alias("prediction_value"),
         _value("name").alias("name"),
-        (parse_int(_value("weekday")) + 1).alias("weekday"),
+        F.try_add(parse_int(_value("weekday")), F.lit(1)).alias("weekday"),
         parse_int(_value("time")).alias("hour"),
     )
     bad = (F.col("socket_id").isNull() | F.col("prediction_id").isNull() | F.col("name").isNull()

@@ -51,7 +51,7 @@ def pivot_history(rows: DataFrame, keys=("recv_time",)) -> DataFrame:
 
 def report_rows(records: DataFrame) -> DataFrame:
     """Records with a non-blank name, labelled for display."""
-    wd = F.col("weekday").try_cast("int") + 1
+    wd = F.try_add(F.col("weekday").try_cast("int"), F.lit(1))
     return (records.where(~F.col("name").eqNullSafe(F.lit("")))
             .select("last_doc", "recv_time", "name", weekday_name(wd).alias("weekday_name"),
                     hour_label("time").alias("hour_label"), "prediction_value"))

@@ -58,7 +58,7 @@ def classify(df: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("free").isNull() | (F.col("free") == UNAVAILABLE_SENTINEL), F.lit(REJECT_UNAVAILABLE))
         .when(F.col("capacity").isNull(), F.lit(REJECT_UNKNOWN_NAME))
-        .when(~F.col("occupation").between(1, 10), F.lit(REJECT_OUT_OF_RANGE))
+        .when(F.coalesce(~F.col("occupation").between(1, 10), F.lit(True)), F.lit(REJECT_OUT_OF_RANGE))
     )
     return df.withColumn("reject_reason", reason)
 

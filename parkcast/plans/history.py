@@ -112,7 +112,7 @@ def prediction_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     pv, wd, hr = (F.col(c).try_cast("int") for c in ("prediction_value", "weekday", "time"))
     counted = (rec.where(F.col("name").isNotNull() & (F.col("name") != "") & pv.isNotNull() & wd.isNotNull()
                          & hr.isNotNull())
-               .select("name", (wd + 1).alias("weekday"), hr.alias("hour"), pv.alias("pv")))
+               .select("name", F.try_add(wd, F.lit(1)).alias("weekday"), hr.alias("hour"), pv.alias("pv")))
     predicted = counted.groupBy("name", "weekday", "hour").agg(F.count(F.lit(1)).alias("predictions"),
                                                                F.avg("pv").alias("mean_predicted"))
     actual = (load_features(spark, root).groupBy("name", "weekday", "hour")

@@ -69,3 +69,9 @@ def test_submit_requests(spark):
     assert got == [(2024, 2, 23, 5, 7, "CONFIRMATION"), (2024, 3, 5, 2, 7, "CONFIRMATION"),
                    (2024, 2, 23, 5, 7, "ERROR"), (None, None, None, None, 7, "ERROR"),
                    (2024, 2, 23, 5, None, "ERROR"), (None, None, None, None, None, "ERROR")]
+
+
+def test_extreme_wire_weekday_is_malformed(spark):
+    body = json.dumps({"data": [request(weekday=attr(2147483647, "Integer"))]})
+    row = decode_requests(notifications(spark, [body])).first()
+    assert row.weekday is None and row.reject_reason == "malformed"

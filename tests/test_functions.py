@@ -57,3 +57,9 @@ def test_type_tag_and_labels(spark):
 def test_format_stamp_is_zone_free(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 2, 30),)], "t timestamp_ntz")
     assert df.select(format_stamp("t")).first()[0] == "2024-03-31T0230"
+
+
+def test_extreme_values_give_null_not_errors(spark):
+    df = spark.createDataFrame([(2147483647, 1)], "free int, capacity int")
+    got = df.select(occupancy_class(occupancy_decile(F.col("free") / F.col("capacity")))).first()[0]
+    assert got is None

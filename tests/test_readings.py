@@ -51,3 +51,10 @@ def test_ingest_appends_and_rewrites_dedup(spark, tmp_path):
     kept = spark.read.parquet(out).collect()
     assert len(kept) == 1 and kept[0].source_file == "f1" and kept[0].landed_at == t
     assert kept[0].reading_date == dt.date(2024, 3, 5)
+
+
+def test_extreme_count_is_out_of_range(spark):
+    lots = spark.createDataFrame([("Norte", 1)], "name string, capacity int")
+    readings = spark.createDataFrame([("Norte", 2147483647, dt.datetime(2024, 1, 1))],
+                                     "name string, free int, ts timestamp_ntz")
+    assert clean_readings(readings, lots).first().reject_reason == "out_of_range"
