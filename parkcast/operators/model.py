@@ -44,15 +44,20 @@ def split(df: DataFrame, seed: int = 42, train_share: float = 0.8) -> tuple[Data
 def category_vocabulary(features: DataFrame, cols=CATEGORICAL) -> DataFrame:
     """Per categorical feature, each value's row count and its index:
     0-based rank by count descending, then value ascending, as the fitted
-    ``StringIndexer`` numbers them."""
-    out = None
-    for c in cols:
-        counts = (features.groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-                  .where(F.col("value").isNotNull()))
-        ranked = global_rank(counts, [F.col("rows").desc(), F.col("value").asc()], "idx")
-        part = ranked.select(F.lit(c).alias("feature"), "value", "rows", (F.col("idx") - 1).cast("int").alias("idx"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    ``StringIndexer`` numbers them.
+
+    One scan counts every feature's values; all features are then ranked in
+    one global pass ordered by feature first, and each feature's index is its
+    rank minus the feature's first rank."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+                                for c in cols])).alias("p")
+    counts = (features.select(pairs).select("p.feature", "p.value").where(F.col("value").isNotNull())
+              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")))
+    ranked = global_rank(counts, [F.col("feature").asc(), F.col("rows").desc(), F.col("value").asc()], "_g")
+    # One row per feature.
+    first = ranked.groupBy("feature").agg(F.min("_g").alias("_first"))
+    return (ranked.join(F.broadcast(first), "feature")
+            .select("feature", "value", "rows", (F.col("_g") - F.col("_first")).cast("int").alias("idx")))
 
 
 def feature_stages() -> list:
