@@ -3,7 +3,7 @@
 A word is a run of letters and digits or a run of other signs, so markup junk
 and shouting show as words of their own.  Single words and pairs are hashed to
 a fixed number of features; a text has each feature once, and all with the same
-weight, so that its vector has length 1.  Weights are learned with
+weight, so that all vectors have the same length.  Weights are learned with
 follow-the-regularised-leader updates, which keep rare features at exactly 0.
 """
 
@@ -23,6 +23,10 @@ from parkcast.llm.words import SHAPED, ngram_hashes, word_hashes
 #: Texts that a model learns from at most; a hash of their ids chooses them.
 MOST_EXAMPLES = 8_000
 FEATURE_BITS = 18
+#: Length of a text's vector; longer ones let weights settle sooner.
+SCALE = 4.0
+#: Examples learned from in all; few labelled texts are read again and again.
+UPDATES = 16_000
 
 
 def features(texts: pa.Array, bits: int = FEATURE_BITS) -> Iterator[np.ndarray]:
@@ -51,7 +55,7 @@ class FollowTheLeader:
 
     def learn(self, found: np.ndarray, label: int) -> None:
         at = np.append(found, len(self.z) - 1)
-        x = np.full(len(at), 1 / np.sqrt(max(len(found), 1)))
+        x = np.full(len(at), SCALE / np.sqrt(max(len(found), 1)))
         x[-1] = 1
         w = self.weights(at)
         gradient = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
@@ -60,10 +64,10 @@ class FollowTheLeader:
         self.n[at] += squares
 
 
-def fit(examples: list[tuple[np.ndarray, int]], bits: int = FEATURE_BITS, passes: int = 3) -> np.ndarray:
+def fit(examples: list[tuple[np.ndarray, int]], bits: int = FEATURE_BITS, updates: int = UPDATES) -> np.ndarray:
     """Weights for ``2**bits`` features and, at the end, the intercept."""
     model, order = FollowTheLeader(1 << bits), np.random.default_rng(7)
-    for _ in range(passes):
+    for _ in range(-(-updates // len(examples)) if examples else 0):
         for i in order.permutation(len(examples)):
             model.learn(*examples[i])
     return model.weights().astype(np.float32)
@@ -71,7 +75,7 @@ def fit(examples: list[tuple[np.ndarray, int]], bits: int = FEATURE_BITS, passes
 
 def predict(texts: pa.Array, weights: np.ndarray, bits: int = FEATURE_BITS) -> np.ndarray:
     """The probability of label 1 for each text."""
-    margin = np.array([weights[found].sum(dtype=float) / np.sqrt(max(len(found), 1)) for found in features(texts, bits)])
+    margin = np.array([SCALE * weights[found].sum(dtype=float) / np.sqrt(max(len(found), 1)) for found in features(texts, bits)])
     return 1 / (1 + np.exp(-np.clip(margin + weights[-1], -35, 35)))
 
 
