@@ -10,8 +10,10 @@ Texts with equal sets are one class.  Classes that agree on a band of slots
 share a bucket.  A bucket's pairs are compared on the full sets, but not all of
 them: its first member is compared with the others, and only while members
 belong to different groups do further ones take their turn.  So a bucket of
-thousands of copies costs one comparison each, and no link is lost that could
-join two groups.  Confirmed links are merged by repeated star contraction.
+thousands of copies costs one comparison each.  Members that stay apart often
+do so because of words of their own: shingles that no other text has can't be in
+common, and pairs with too many of them are never formed.  No link is lost that
+could join two groups.  Confirmed links are merged by repeated star contraction.
 """
 
 from __future__ import annotations
@@ -109,6 +111,20 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return found.where("same").select("a", "b")
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """``doc_id``, its number ``n`` of shingles, and how many of them another text has too (``shared``)."""
+    def split(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in parts:
+            yield {"doc_id": part.column("doc_id"), "shingles": [s.view(np.int64) for s in shingle_sets(part.column("text"))]}
+
+    each = map_texts(texts.select("doc_id", "text"), split, StructType([
+        StructField("doc_id", LongType()), StructField("shingles", ArrayType(LongType()))])).select("doc_id", F.explode("shingles").alias("shingle"))
+    owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("texts"))
+    own = owners.where("texts = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = each.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return sizes.join(own, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of each node in ``links`` (``a``, ``b``).
 
@@ -157,21 +173,25 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         buckets.select("doc_id").unionByName(buckets.select(F.col("first").alias("doc_id"))).distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]))
     tested = materialize(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links, turns = materialize(confirm(tested, texts, percent)), TURNS
+    links, turns, sizes = materialize(confirm(tested, texts, percent)), TURNS, None
     while True:
         groups = materialize(components(links))
-        placed = (buckets.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = (buckets.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        buckets = materialize(placed.join(mixed.select("band"), "band"))
+        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        buckets = materialize(placed.join(apart.select("band"), "band"))
         if buckets.isEmpty():
             break
+        if sizes is None:
+            sizes = shared_shingles(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
+            buckets = materialize(buckets.drop("first").join(sizes.where(F.col("shared") * 100 >= F.col("n") * percent), "doc_id"))
         in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
         first = materialize(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
-        ahead = first.select("band", F.col("doc_id").alias("a"), F.col("component").alias("_component"))
-        pairs = (buckets.join(ahead, "band").where("a < doc_id AND component <> _component")
-                 .select("a", F.col("doc_id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
-        pairs = materialize(pairs)
+        ahead = first.select("band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("shared").alias("_shared"))
+        enough = F.least("shared", "_shared") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
+        other = (ahead["band"] == buckets["band"]) & (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("_component")) & enough
+        pairs = buckets.join(ahead, other).select("a", F.col("doc_id").alias("b")).distinct()
+        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
         links = materialize(links.unionByName(confirm(pairs, texts, percent)))
         tested = materialize(tested.unionByName(pairs))
         buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
