@@ -10,10 +10,11 @@ Texts with equal sets are one class.  Classes that agree on a band of slots
 share a bucket.  A bucket's pairs are compared on the full sets, but not all of
 them: its first member is compared with the others, and only while members
 belong to different groups do further ones take their turn.  So a bucket of
-thousands of copies costs one comparison each.  Members that stay apart often
-do so because of words of their own: shingles that no other text has can't be in
-common, and pairs with too many of them are never formed.  No link is lost that
-could join two groups.  Confirmed links are merged by repeated star contraction.
+thousands of copies costs one comparison each.  Members that stay apart mostly
+have words of their own.  Two texts with too few frequent shingles to be alike by
+these alone must share rare ones, and are found through them; only the others are
+compared within buckets.  No link is lost that could join two groups.  Confirmed
+links are merged by repeated star contraction.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
@@ -33,8 +34,10 @@ from parkcast.session import materialize
 SHINGLE_WORDS = 5
 #: Slots of a signature (a prime), and how they form bands: a pair with similarity 0.85 shares one with probability 0.9999.
 SLOTS, BANDS, ROWS = 227, 28, 8
-#: Members of a bucket that are compared with the others in the second round; twice as many in each one after it.
-TURNS = 32
+#: Members of a bucket that are compared with the others in one round; four times as many in each one after it.
+TURNS = 512
+#: A shingle is rare if so many texts have it at most.
+RARE = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -111,18 +114,35 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return found.where("same").select("a", "b")
 
 
-def shared_shingles(texts: DataFrame) -> DataFrame:
-    """``doc_id``, its number ``n`` of shingles, and how many of them another text has too (``shared``)."""
+def _enough(common: Column, n_a: str, n_b: str, percent: int) -> Column:
+    """Whether sets of two sizes with ``common`` shingles in common are alike."""
+    return common * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+
+
+def rare_links(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sizes of the sets of ``texts``, and the pairs that can be alike and share a rare shingle.
+
+    The first has ``doc_id``, its number ``n`` of shingles and how many of them
+    are ``frequent``, the second ``a`` and ``b``.  Each rare shingle takes part
+    in a bounded number of pairs."""
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
             yield {"doc_id": part.column("doc_id"), "shingles": [s.view(np.int64) for s in shingle_sets(part.column("text"))]}
 
-    each = map_texts(texts.select("doc_id", "text"), split, StructType([
-        StructField("doc_id", LongType()), StructField("shingles", ArrayType(LongType()))])).select("doc_id", F.explode("shingles").alias("shingle"))
+    sets = map_texts(texts.select("doc_id", "text"), split, StructType([
+        StructField("doc_id", LongType()), StructField("shingles", ArrayType(LongType()))]))
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("texts"))
-    own = owners.where("texts = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = each.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    return sizes.join(own, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    held = materialize(each.join(owners.where(F.col("texts").between(2, RARE)).select("shingle"), "shingle"))
+    seldom = owners.where("texts = 1").select("doc_id").unionByName(held.select("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("seldom"))
+    sizes = materialize(sets.select("doc_id", F.size("shingles").alias("n")).join(seldom, "doc_id", "left")
+                        .select("doc_id", "n", (F.col("n") - F.coalesce("seldom", F.lit(0))).alias("frequent")))
+    one, two = (held.select("shingle", F.col("doc_id").alias(name)) for name in "ab")
+    size_a, size_b = (sizes.toDF(name, f"n_{name}", f"frequent_{name}") for name in "ab")
+    pairs = (one.join(two, "shingle").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("rare"))
+             .join(size_a, "a").join(size_b, "b")
+             .where(_enough(F.col("rare") + F.least("frequent_a", "frequent_b"), "n_a", "n_b", percent)))
+    return sizes, pairs.select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -174,8 +194,8 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .dropDuplicates(["doc_id"]))
     tested = materialize(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
     links, turns, sizes = materialize(confirm(tested, texts, percent)), TURNS, None
+    groups = materialize(components(links))
     while True:
-        groups = materialize(components(links))
         placed = (buckets.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -183,19 +203,24 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         if buckets.isEmpty():
             break
         if sizes is None:
-            sizes = shared_shingles(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
-            buckets = materialize(buckets.drop("first").join(sizes.where(F.col("shared") * 100 >= F.col("n") * percent), "doc_id"))
-        in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
-        first = materialize(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
-        ahead = first.select("band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("shared").alias("_shared"))
-        enough = F.least("shared", "_shared") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
-        other = (ahead["band"] == buckets["band"]) & (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("_component")) & enough
-        pairs = buckets.join(ahead, other).select("a", F.col("doc_id").alias("b")).distinct()
+            sizes, pairs = rare_links(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), percent)
+            sized = buckets.drop("first").join(sizes, "doc_id")
+            least = sized.groupBy("band").agg(F.min("n").alias("least"))
+            buckets = materialize(sized.join(least, "band").where(_enough(F.col("frequent"), "n", "least", percent)).drop("least"))
+        else:
+            in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
+            first = materialize(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
+            ahead = first.select("band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"))
+            pairs = buckets.join(ahead, "band").where("a < doc_id AND component <> _component").where(
+                _enough(F.least("frequent", "_frequent"), "n", "_n", percent)).select("a", F.col("doc_id").alias("b")).distinct()
+            buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
+            turns *= 4
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
-        links = materialize(links.unionByName(confirm(pairs, texts, percent)))
-        tested = materialize(tested.unionByName(pairs))
-        buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
-        turns *= 2
+        tested = tested.unionByName(pairs)
+        more = materialize(confirm(pairs, texts, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = materialize(components(links))
     by_set = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id"))
     grouped = full.join(by_set, "set_id").select("doc_id", "n_shingles", "component_id")
