@@ -8,11 +8,17 @@ pieces it has seen, which saves most of the encoding work: words repeat.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from pathlib import Path
 
+import numpy as np
+
 #: Pieces remembered by a worker (about 200 bytes each), and the longest one that is.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 1_500_000, 64
+#: Pieces encoded in one go, with a special token between them.
+TOGETHER = 500
 
 _encoders: dict[int, "TextEncoder"] = {}
 
@@ -33,13 +39,52 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
+        self.long: list[str] = []  # to be forgotten after use
+        special = sorted((number, token.content) for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special)
+        self.between = special[-1] if special else None
+        self.special = re.compile("|".join(re.escape(content) for _, content in special) or "(?!)")
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.splits, self.folds = ids("ab.") == ids("ab") + ids("."), ids("AB") == ids("ab")
 
     def _learn(self, pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 10_000):
-            part = pieces[i:i + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids = found.ids
-                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        """Remember the ids of ``pieces``.
+
+        If the tokenizer cuts words from the punctuation that follows them and
+        folds case, as it usually does, pieces are put together from those parts."""
+        if not self.splits:
+            return self._encode(pieces)
+        joined, parts = [], set()
+        for piece in pieces:
+            core = piece.rstrip(string.punctuation)
+            tail = piece[len(core):]
+            if self.folds and core.isascii():
+                core = core.lower()
+            if core != piece and core[-1:].isalnum() and not self.special.search(piece):
+                joined.append((piece, core, tail))
+                parts |= {core, tail}
+            else:
+                parts.add(piece)
+        self._encode(list(parts.difference(self.known)))
+        for piece, core, tail in joined:
+            self.known[piece] = self.known[core] + self.known[tail]
+        self.long += [piece for piece, *_ in joined if len(piece) > LONGEST]
+
+    def _encode(self, pieces: list[str]) -> None:
+        """Many at a time cost half as much as one by one."""
+        number, mark = self.between or (None, "")
+        alone = [piece for piece in pieces if mark in piece]
+        for i in range(0, len(alone), 10_000):
+            for piece, found in zip(alone[i:i + 10_000], self.tokenizer.encode_batch_fast(alone[i:i + 10_000], add_special_tokens=False)):
+                self.known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        together = [piece for piece in pieces if mark not in piece]
+        for i in range(0, len(together), TOGETHER):
+            part = together[i:i + TOGETHER]
+            ids = np.array(self.tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(part, [*(4 * np.flatnonzero(ids == number)).tolist(), len(data)]):
+                self.known[piece] = data[start:end]
+                start = end + 4
+        self.long += [piece for piece in pieces if len(piece) > LONGEST]
 
     def encode(self, texts: list[str], end: int | None = None) -> list[bytes]:
         """The ids of each text, followed by the id ``end`` if there is one."""
@@ -53,9 +98,9 @@ class TextEncoder:
         tail = b"" if end is None else struct.pack("<I", end)
         ids = self.known.__getitem__
         out = [b"".join(map(ids, pieces)) + tail for pieces in split]
-        for piece in new:
-            if len(piece) > LONGEST:
-                del self.known[piece]
+        for piece in self.long:
+            self.known.pop(piece, None)
+        self.long.clear()
         return out
 
 

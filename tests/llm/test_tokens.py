@@ -26,7 +26,7 @@ def expected(spark):
 
 
 def test_encoder_equals_tokenizer():
-    texts = ["", " ", "It's   it's\n\n\tIT'S", "a\u00a0b\u2003c\x1cd", "<|endoftext|> x<|startoftext|>y", "e\u0301 \u0301", "ΟΔΟΣ Σ", "İ \U0001f600!", "z" * 300]
+    texts = ["", " ", "It's   it's\n\n\tIT'S", "a\u00a0b\u2003c\x1cd", "<|endoftext|> x<|startoftext|>y", "e\u0301 \u0301", "ΟΔΟΣ Σ", "İ \U0001f600!", "z" * 300, "Its' it's. 'TIS!! x.'s' A1%% ...  <|endoftext|>. B<|STARTOFTEXT|>"]
     whole = Tokenizer.from_str(tokenizer_file())
     coder = TextEncoder(tokenizer_file())
     for _ in range(2):
