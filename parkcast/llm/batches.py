@@ -22,7 +22,7 @@ from parkcast.session import ship_package
 SPACES = " \t\n\x0b\x0c\r"
 #: A word is a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ pieces it has seen, which saves most of the encoding work: words repeat.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import string
@@ -16,7 +17,7 @@ from pathlib import Path
 import numpy as np
 
 #: Pieces remembered by a worker (about 200 bytes each), and the longest one that is.
-REMEMBERED, LONGEST = 1_500_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 #: Pieces encoded in one go, with a special token between them.
 TOGETHER = 500
 
@@ -92,8 +93,9 @@ class TextEncoder:
         wanted = set().union(*split)
         new = wanted.difference(self.known)
         if new and len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = wanted
+            # Frequent pieces turn up early, so the oldest half is the one worth keeping.
+            self.known = dict(itertools.islice(self.known.items(), REMEMBERED // 2))
+            new = wanted.difference(self.known)
         self._learn(list(new))
         tail = b"" if end is None else struct.pack("<I", end)
         ids = self.known.__getitem__
