@@ -21,11 +21,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A decimal number with an optional exponent; "12d", "0x1p3" or "NaN" is text.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number(c: Column) -> Column:
+    """The DOUBLE that a text holds, else NULL."""
+    text = F.trim(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def parse_int(c) -> Column:
     """Text or JSON number to INT: outer spaces removed, read as a decimal
     number (exponent allowed) and truncated toward zero.  Empty, non-numeric,
     non-finite or out-of-range text gives NULL ("12.7" -> 12, "1e2" -> 100)."""
-    return F.trim(_col(c)).try_cast("double").try_cast("int")
+    return _number(_col(c).cast("string")).try_cast("int")
 
 
 def format_stamp(ts) -> Column:
@@ -85,7 +95,7 @@ def type_tag(c) -> Column:
     """Wire type tag of a value given as text: ``Integer`` when it is NULL,
     blank or numeric, else ``String``."""
     c = _col(c)
-    numeric = F.trim(c).try_cast("double").isNotNull()
+    numeric = _number(c).isNotNull()
     return F.when(c.isNull() | (F.trim(c) == "") | numeric, F.lit("Integer")).otherwise(F.lit("String"))
 
 

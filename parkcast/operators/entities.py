@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.functions import parse_int, type_tag
-from parkcast.sources.notifications import REQUEST_BODY, RESPONSE_BODY, entities, is_json
+from parkcast.sources.notifications import REQUEST_BODY, RESPONSE_BODY, elements, entities, is_json
 
 MALFORMED = "malformed"
 
@@ -98,8 +98,7 @@ def quarantine_requests(notifications: DataFrame) -> DataFrame:
     ('unparseable', 'empty') or bad entity ('malformed', with its index)."""
     keep = ("received_at", "subscription_id", "body")
     parsed = notifications.withColumn("_ok", is_json(F.col("body")))
-    data = F.from_json(F.col("body"), REQUEST_BODY).getField("data")
-    bodies = (parsed.withColumn("_n", F.when(F.col("_ok"), F.coalesce(F.size(data), F.lit(-1))))
+    bodies = (parsed.withColumn("_n", F.when(F.col("_ok"), F.coalesce(F.size(elements(F.col("body"))), F.lit(-1))))
               .where(~F.col("_ok") | (F.col("_n") <= 0))
               .select(*keep, F.lit(None).cast("int").alias("entity_index"),
                       F.when(~F.col("_ok"), F.lit("unparseable")).otherwise(F.lit("empty")).alias("reason")))
@@ -137,7 +136,7 @@ def request_patches(requests: DataFrame, entity_id: Column | None = None,
 
     ``patch_seq`` rises with the input order of partitions and rows, above
     ``seq_base`` (the log's current maximum)."""
-    entity_id = entity_id if entity_id is not None else F.concat(F.lit("req-"), F.substring("socket_id", 1, 8))
+    entity_id = entity_id if entity_id is not None else F.concat(F.lit("req-"), F.col("socket_id"))
     confirmed = requests.where(F.col("status") == "CONFIRMATION")
     wire = {"predictionId": "prediction_id", "socketId": "socket_id", "name": "name", "year": "year",
             "month": "month", "day": "day", "weekday": "weekday", "time": "hour"}

@@ -62,7 +62,7 @@ def category_vocabulary(features: DataFrame, cols=CATEGORICAL) -> DataFrame:
 
 def feature_stages() -> list:
     indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            stringOrderType="frequencyDesc", handleInvalid="keep")
+                            stringOrderType="frequencyDesc", handleInvalid="error")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
@@ -108,15 +108,25 @@ def known_names(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame([(n,) for n in labels], "name string")
 
 
+def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's columns.  A category that training never saw
+    counts as the last one, which the one-hot vector leaves out."""
+    known = rows
+    for c, labels in zip(CATEGORICAL, model.stages[0].labelsArray):
+        seen = F.col(c).cast("string").isin(*labels)
+        known = known.withColumn(f"_{c}", F.col(c)).withColumn(c, F.when(seen, F.col(c).cast("string")).otherwise(F.lit(labels[-1])))
+    return model.transform(known).drop(*CATEGORICAL).withColumnsRenamed({f"_{c}": c for c in CATEGORICAL})
+
+
 def predict_class(model: PipelineModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
     """Apply the pipeline; ``out`` is the predicted class as INT."""
-    scored = model.transform(rows)
+    scored = _transform(model, rows)
     keep = [c for c in rows.columns] + [F.col("prediction").cast("int").alias(out)]
     return scored.select(*keep)
 
 
 def predict_free(model: PipelineModel, rows: DataFrame, out: str = "predicted_free") -> DataFrame:
-    scored = model.transform(rows)
+    scored = _transform(model, rows)
     return scored.select(*rows.columns, round_prediction("prediction").alias(out))
 
 

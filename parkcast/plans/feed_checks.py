@@ -240,23 +240,13 @@ def name_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- coverage
 
-def approx_distinct_per_day(spark: SparkSession, root: str, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct feed entities and names per day.
+def approx_distinct_per_day(spark: SparkSession, root: str, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct feed entities and names per day, from one scan.
 
-    HyperLogLog sketches give the estimates in one partial aggregation.  A
-    sketch can be off by one even for a handful of values, so days whose
-    estimate is below ``exact_below`` (tiny by construction, a bounded list of
-    dates) are recounted exactly from distinct (day, value) pairs."""
+    A theta sketch is exact up to about ``2**sketch_bits`` values, and off by
+    less than one percent mostly beyond."""
     feed = read_table(spark, root, "feed_snapshots", "fetched_at", "id", "name").select(
         F.to_date("fetched_at").alias("day"), "id", F.col("name").getField("value").alias("name"))
-    est = feed.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
-                                  F.approx_count_distinct("id", rsd).alias("est_entities"),
-                                  F.approx_count_distinct("name", rsd).alias("est_names"))
-    small = est.where((F.col("est_entities") < exact_below) | (F.col("est_names") < exact_below)).select("day")
-    # At most one row per calendar day of the data.
-    exact = (feed.join(F.broadcast(small), "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("id").alias("ex_entities"), F.count_distinct("name").alias("ex_names")))
-    return (est.join(exact, "day", "left")
-            .select("day", "rows",
-                    F.coalesce("ex_entities", "est_entities").alias("approx_entities"),
-                    F.coalesce("ex_names", "est_names").alias("approx_names")))
+    distinct = lambda c: F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, sketch_bits)), F.lit(0)).cast("long")
+    return feed.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), distinct("id").alias("approx_entities"),
+                                   distinct("name").alias("approx_names"))

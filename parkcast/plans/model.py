@@ -11,6 +11,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from parkcast.session import work_path
 from parkcast.tables import read_table
 
 SEED = 42
-_LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def _feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -62,24 +62,22 @@ def model_store(spark: SparkSession, root: str) -> str:
 
 
 def current_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The store's current forest, trained and saved on first use."""
+    """The store's current forest as :func:`train_occupancy_forest` saved it last; trained now if there is none."""
     store = model_store(spark, root)
-    cache_key = (spark.sparkContext.applicationId, store)
-    if cache_key not in _LOADED:
-        try:
-            _LOADED[cache_key] = m.load_model(store)
-        except Exception:
-            train, _ = _sides(spark, root)
-            model = m.train_forest(train, seed=SEED)
-            m.save_model(model, store)
-            _LOADED[cache_key] = model
-    return _LOADED[cache_key]
+    try:
+        spark.read.text(f"{store}/current/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        m.save_model(m.train_forest(_sides(spark, root)[0], seed=SEED), store)
+    return m.load_model(store)
 
 
 def train_occupancy_forest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Fit the forest on the training side, save it as a new version and as
-    the current model, and return held-out rows with their prediction."""
-    store = store or work_path(spark, "models", "runs", uuid.uuid4().hex)
+    the current model that the scoring jobs load, and return held-out rows with
+    their prediction.  :func:`evaluate_occupancy_model` reports its accuracy."""
+    store = store or model_store(spark, root)
     train, test = _sides(spark, root)
     model = m.train_forest(train, seed=SEED)
     m.save_model(model, store)

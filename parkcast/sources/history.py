@@ -1,8 +1,9 @@
 """The prediction history store: one row per attribute of each response.
 
 Rows carry a 24-hex-digit ``doc_id`` whose text order is insertion order: the
-append's time in seconds (8 digits) followed by Spark's monotonically
-increasing row id (16 digits), which rises with partition and position.
+append's time in milliseconds (11 digits), the partition (5) and the row in it
+(8).  Appends of one process never share a time.  Batch jobs and streams append to
+the same table; streams do so in a folder per batch, so it is read with all folders.
 """
 
 from __future__ import annotations
@@ -25,19 +26,25 @@ HISTORY_ROW = T.StructType([
 ])
 
 
-def with_doc_ids(rows: DataFrame, batch_seconds: int | None = None) -> DataFrame:
+_last = 0
+
+
+def with_doc_ids(rows: DataFrame, append_millis: int | None = None) -> DataFrame:
     """Add insertion-ordered ``doc_id`` and an empty ``attr_metadata``."""
-    stamp = int(time.time()) if batch_seconds is None else int(batch_seconds)
-    doc = F.concat(F.lpad(F.hex(F.lit(stamp)), 8, "0"), F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
+    global _last
+    _last = stamp = max(int(time.time() * 1000), _last + 1) if append_millis is None else append_millis
+    row = F.monotonically_increasing_id()  # partition, then 33 bits for the row
+    digits = lambda value, n: F.lpad(F.hex(value), n, "0")
+    doc = F.concat(digits(F.lit(stamp), 11), digits(F.shiftright(row, 33), 5), digits(row.bitwiseAND((1 << 32) - 1), 8))
     return rows.select(F.lower(doc).alias("doc_id"), "recv_time", "entity_id", "entity_type", "attr_name",
                        "attr_type", "attr_value", F.array().cast("array<string>").alias("attr_metadata"))
 
 
-def append_history(rows: DataFrame, path: str, batch_seconds: int | None = None) -> None:
+def append_history(rows: DataFrame, path: str, append_millis: int | None = None) -> None:
     """Append attribute rows to the history table at ``path``."""
-    with_doc_ids(rows, batch_seconds).write.mode("append").parquet(path)
+    with_doc_ids(rows, append_millis).write.mode("append").parquet(path)
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """All history rows with the fixed schema."""
-    return spark.read.schema(HISTORY_ROW).parquet(path)
+    return spark.read.schema(HISTORY_ROW).option("recursiveFileLookup", True).parquet(path)

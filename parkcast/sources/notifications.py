@@ -3,9 +3,9 @@
 A notification body is ``{"subscriptionId": ..., "data": [entity, ...]}``;
 each entity has ``id``, ``type`` and attributes ``{"type": t, "value": v}``.
 Values are read as text whatever their JSON type or tag (a JSON ``7`` reads
-as ``"7"``), and typed later with ``try_*`` casts.  A body counts as JSON only
-if the strict parser accepts it; the lenient ``from_json`` reader then
-extracts the fields with the fixed schema.
+as ``"7"``), and typed later with ``try_*`` casts.  A body is read as the only
+element of an array, so text after it shows, and its data array as an array of
+texts, so that one element that is no entity doesn't spoil the others.
 """
 
 from __future__ import annotations
@@ -40,23 +40,30 @@ NOTIFICATION = T.StructType([
 ])
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def _values(body: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+
+
 def is_json(body: Column) -> Column:
-    """True when the body is valid JSON under the strict parser."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body is exactly one JSON value."""
+    return F.coalesce(F.size(_values(body)) == 1, F.lit(False)) & (F.trim(body) != "")
 
 
-def parse_body(body: Column, schema: T.StructType) -> Column:
-    """The parsed body struct, NULL unless the body is valid JSON."""
-    return F.when(is_json(body), F.from_json(body, schema))
+def elements(body: Column) -> Column:
+    """The texts of the elements of the body's data array; NULL for invalid JSON or no array."""
+    return F.when(is_json(body), F.from_json(F.get(_values(body), 0), "data array<string>", STRICT).getField("data"))
 
 
 def entities(df: DataFrame, schema: T.StructType, keep=("received_at",), with_index: bool = False) -> DataFrame:
-    """One row per element of each body's data array (``entity`` struct);
-    invalid bodies and missing, null or empty arrays give no rows."""
-    data = parse_body(F.col("body"), schema).getField("data")
-    if with_index:
-        return df.select(*keep, F.posexplode(data).alias("entity_index", "entity"))
-    return df.select(*keep, F.explode(data).alias("entity"))
+    """One row per element of each body's data array (``entity`` struct, without
+    attributes where the element is no entity); invalid bodies and missing,
+    null or empty arrays give no rows."""
+    one = df.select(*keep, F.posexplode(elements(F.col("body"))).alias("entity_index", "_text"))
+    entity = F.from_json("_text", schema["data"].dataType.elementType, STRICT).alias("entity")
+    return one.select(*keep, *(["entity_index"] if with_index else []), entity)
 
 
 def read_notifications(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

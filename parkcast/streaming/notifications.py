@@ -18,21 +18,20 @@ from parkcast.operators.history import to_attribute_rows
 from parkcast.operators.model import score_requests
 from parkcast.session import ship_package
 from parkcast.sources.history import with_doc_ids
-from parkcast.sources.notifications import REQUEST_BODY, is_json, read_notification_stream
+from parkcast.sources.notifications import elements, read_notification_stream
 from parkcast.streaming.common import batch_path, finish, with_trigger, write_batch
 
 # ---------------------------------------------------------------- history
 
 
 def history_stream_append(spark: SparkSession, landing: str, history: str, checkpoint: str,
-                          trigger: str | None = "availableNow") -> StreamingQuery:
+                          trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every response notification to the history table as attribute
-    rows.  Batch ``n`` writes its own folder with doc ids prefixed by ``n``,
-    so a replayed batch rewrites the same rows and ids stay in insertion order."""
-    rows = to_attribute_rows(read_notification_stream(spark, landing, max_files_per_trigger=1))
+    rows.  Each batch writes its own folder, which a replay overwrites."""
+    rows = to_attribute_rows(read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger))
 
     def append(df: DataFrame, batch_id: int) -> None:
-        write_batch(with_doc_ids(df, batch_seconds=batch_id), history, batch_id)
+        write_batch(with_doc_ids(df), history, batch_id)
 
     writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)
@@ -51,14 +50,14 @@ def _micros(s: pd.Series) -> pd.Series:
 
 
 def throttle_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, seconds: int = 5,
-                    lateness: str = "1 hour", trigger: str | None = "availableNow") -> StreamingQuery:
+                    lateness: str = "1 hour", trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a request notification only if it comes ``seconds`` after the
     last kept one of its subscription.  State is that one timestamp per
     subscription; it expires once the watermark passes it by the limit, when
     no later row can fall within the limit any more."""
     ship_package(spark)
     limit_us = seconds * 1_000_000
-    rows = (read_notification_stream(spark, landing, max_files_per_trigger=1)
+    rows = (read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
             .withColumn("_event", event_time("received_at")).withWatermark("_event", lateness))
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -88,8 +87,7 @@ def throttle_stream(spark: SparkSession, landing: str, out: str, checkpoint: str
 
 def entity_count(body) -> F.Column:
     """Elements of the body's data array; 0 for invalid JSON or no array."""
-    data = F.from_json(body, REQUEST_BODY).getField("data")
-    return F.when(is_json(body), F.coalesce(F.size(data), F.lit(0))).otherwise(F.lit(0))
+    return F.coalesce(F.size(elements(body)), F.lit(0))
 
 
 def request_rate(notifications: DataFrame) -> DataFrame:
@@ -99,11 +97,11 @@ def request_rate(notifications: DataFrame) -> DataFrame:
 
 
 def request_rate_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "10 minutes",
-                        trigger: str | None = "availableNow") -> StreamingQuery:
+                        trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-minute load on the scorer, updated continuously.  The watermark
     bounds window state; each batch writes its updated windows to its own
     folder, and the newest row per window is the result."""
-    rows = (read_notification_stream(spark, landing, max_files_per_trigger=1)
+    rows = (read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
             .withColumn("_event", event_time("received_at")).withWatermark("_event", lateness))
     windows = (rows.groupBy(F.window("_event", "1 minute"))
                .agg(F.count(F.lit(1)).alias("notifications"), F.sum(entity_count(F.col("body"))).alias("entities"))
@@ -132,13 +130,13 @@ def score_decoded(spark: SparkSession, model: PipelineModel, decoded: DataFrame)
 
 
 def score_request_stream(spark: SparkSession, model: PipelineModel, landing: str, out: str, checkpoint: str,
-                         trigger: str | None = "availableNow") -> StreamingQuery:
+                         trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
     """Score request notifications as they arrive with a model loaded once.
 
     Per batch: every decoded entity with its prediction or reject reason
     goes to ``out/responses``, and the response-entity JSON updates of the
     scored ones to ``out/updates``, both in folders of the batch id."""
-    rows = read_notification_stream(spark, landing, max_files_per_trigger=1)
+    rows = read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
 
     def score(df: DataFrame, batch_id: int) -> None:
         result = score_decoded(spark, model, decode_requests(df)).persist()

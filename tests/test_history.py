@@ -40,13 +40,13 @@ def test_attribute_rows_pivot_back_and_store(spark, tmp_path):
     rows = to_attribute_rows(df)
     assert {r.recv_time for r in rows.collect()} == {"2024-03-05T07:45:12.345Z"}
     path = str(tmp_path / "history")
-    append_history(rows, path, batch_seconds=1)
-    append_history(rows, path, batch_seconds=2)
+    append_history(rows, path, append_millis=1)
+    append_history(rows, path, append_millis=2)
     stored = scan_history(spark, path)
     assert stored.count() == 12 and stored.select("doc_id").distinct().count() == 12
     rec = pivot_history(stored).first()
     assert (rec.prediction_value, rec.name, rec.weekday, rec.time) == ("7", "Norte", "3", None)
-    assert rec.last_doc.startswith("00000002")
+    assert rec.last_doc.startswith("00000000002")
     assert record_quality(stored).first().repeated == ["name", "predictionId", "predictionValue", "socketId", "time",
                                                        "weekday"]
 

@@ -33,7 +33,7 @@ def test_request_patches_append_confirmed_requests(spark):
     assert len(rows) == 8 and {r.patch_seq for r in rows} == {rows[0].patch_seq} and rows[0].patch_seq > 100
     tags = {r.attr_name: (r.attr_type, r.attr_value) for r in rows}
     assert tags["name"] == ("String", "Norte") and tags["time"] == ("Integer", "7")
-    assert tags["weekday"] == ("Integer", "2") and rows[0].entity_id == "req-sock-abc"
+    assert tags["weekday"] == ("Integer", "2") and rows[0].entity_id == "req-sock-abcdefgh-1"
 
 
 def test_seeded_entities_start_the_log(spark):
