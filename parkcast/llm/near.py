@@ -210,9 +210,14 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         else:
             in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
             first = materialize(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
-            ahead = first.select("band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"))
-            pairs = buckets.join(ahead, "band").where("a < doc_id AND component <> _component").where(
-                _enough(F.least("frequent", "_frequent"), "n", "_n", percent)).select("a", F.col("doc_id").alias("b")).distinct()
+            bands_of = lambda rows, name: rows.groupBy("doc_id").agg(F.collect_list("band").alias(name))
+            ahead = first.join(bands_of(first, "_ahead"), "doc_id").select(
+                "band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"), "_ahead")
+            # A pair that shares several buckets is formed in one of them.
+            pairs = buckets.join(bands_of(buckets, "_bands"), "doc_id").join(ahead, "band").where(
+                (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("_component"))
+                & _enough(F.least("frequent", "_frequent"), "n", "_n", percent)
+                & (F.col("band") == F.array_min(F.array_intersect("_ahead", "_bands")))).select("a", F.col("doc_id").alias("b"))
             buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
             turns *= 4
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from parkcast.llm import exact, hosts, mixing, near, quality, queries
-from tests.compare import duck_rows
 from tests.conftest import SF001
 from tests.llm.samples import ODD, frame
 
