@@ -38,6 +38,19 @@ SLOTS, BANDS, ROWS = 227, 28, 8
 TURNS = 512
 #: A shingle is rare if so many texts have it at most.
 RARE = 16
+#: Rows of ids or links that are worth a task of their own.
+TASK_ROWS = 250_000
+
+
+def stored(ids: DataFrame) -> DataFrame:
+    """``ids`` materialized, and read in as many tasks as they are worth, yet one for each core.
+
+    The rounds below shuffle small tables many times; with hundreds of tasks
+    each they would leave more files than data."""
+    done = materialize(ids)
+    cores = done.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-done.coalesce(cores).count() // TASK_ROWS))
+    return done.coalesce(tasks) if tasks < done.rdd.getNumPartitions() else done
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -133,9 +146,9 @@ def rare_links(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         StructField("doc_id", LongType()), StructField("shingles", ArrayType(LongType()))]))
     each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("texts"))
-    held = materialize(each.join(owners.where(F.col("texts").between(2, RARE)).select("shingle"), "shingle"))
+    held = stored(each.join(owners.where(F.col("texts").between(2, RARE)).select("shingle"), "shingle"))
     seldom = owners.where("texts = 1").select("doc_id").unionByName(held.select("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("seldom"))
-    sizes = materialize(sets.select("doc_id", F.size("shingles").alias("n")).join(seldom, "doc_id", "left")
+    sizes = stored(sets.select("doc_id", F.size("shingles").alias("n")).join(seldom, "doc_id", "left")
                         .select("doc_id", "n", (F.col("n") - F.coalesce("seldom", F.lit(0))).alias("frequent")))
     one, two = (held.select("shingle", F.col("doc_id").alias(name)) for name in "ab")
     size_a, size_b = (sizes.toDF(name, f"n_{name}", f"frequent_{name}") for name in "ab")
@@ -160,10 +173,10 @@ def components(links: DataFrame) -> DataFrame:
         moved = ends.join(least, "u").where("v > u" if larger else "v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
         if not larger:
             moved = moved.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        return moved.where("a <> b").distinct()
+        return moved.where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    tasks, state = edges.rdd.getNumPartitions(), None
     while True:
         sums = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if sums == state or not sums[0]:
@@ -188,28 +201,28 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = materialize(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")))
     slots = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = slots.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    buckets = materialize(slots.join(shared.drop("n"), "band").where("doc_id <> first"))
+    buckets = stored(slots.join(shared.drop("n"), "band").where("doc_id <> first"))
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         buckets.select("doc_id").unionByName(buckets.select(F.col("first").alias("doc_id"))).distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"]))
-    tested = materialize(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links, turns, sizes = materialize(confirm(tested, texts, percent)), TURNS, None
-    groups = materialize(components(links))
+    tested = stored(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links, turns, sizes = stored(confirm(tested, texts, percent)), TURNS, None
+    groups = stored(components(links))
     while True:
         placed = (buckets.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        buckets = materialize(placed.join(apart.select("band"), "band"))
+        buckets = stored(placed.join(apart.select("band"), "band"))
         if buckets.isEmpty():
             break
         if sizes is None:
             sizes, pairs = rare_links(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), percent)
             sized = buckets.drop("first").join(sizes, "doc_id")
             least = sized.groupBy("band").agg(F.min("n").alias("least"))
-            buckets = materialize(sized.join(least, "band").where(_enough(F.col("frequent"), "n", "least", percent)).drop("least"))
+            buckets = stored(sized.join(least, "band").where(_enough(F.col("frequent"), "n", "least", percent)).drop("least"))
         else:
             in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
-            first = materialize(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
+            first = stored(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
             bands_of = lambda rows, name: rows.groupBy("doc_id").agg(F.collect_list("band").alias(name))
             ahead = first.join(bands_of(first, "_ahead"), "doc_id").select(
                 "band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"), "_ahead")
@@ -220,12 +233,12 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                 & (F.col("band") == F.array_min(F.array_intersect("_ahead", "_bands")))).select("a", F.col("doc_id").alias("b"))
             buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
             turns *= 4
-        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         tested = tested.unionByName(pairs)
-        more = materialize(confirm(pairs, texts, percent))
+        more = stored(confirm(pairs, texts, percent))
         if not more.isEmpty():
             links = links.unionByName(more)
-            groups = materialize(components(links))
+            groups = stored(components(links))
     by_set = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id"))
     grouped = full.join(by_set, "set_id").select("doc_id", "n_shingles", "component_id")
