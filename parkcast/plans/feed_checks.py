@@ -13,7 +13,7 @@ from parkcast.functions import format_stamp, micros_between, minutes_between, pa
 from parkcast.functions.text import loose_key
 from parkcast.operators.sequences import runs, with_previous
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
-from parkcast.session import ship_package, work_path
+from parkcast.session import fresh_path, ship_package
 from parkcast.sources.feed import LOG_COLUMNS, append_readings, ingest_entities, scan_readings
 from parkcast.tables import read_table
 
@@ -31,8 +31,7 @@ def ingest_feed_snapshots(spark: SparkSession, root: str, log_path: str | None =
     date-partitioned reading log; returns the log as read back.
 
     Without ``log_path`` a fresh log folder under the work root is used."""
-    import uuid
-    log_path = log_path or work_path(spark, "reading-log", uuid.uuid4().hex)
+    log_path = log_path or fresh_path(spark, "reading-log")
     append_readings(ingest_entities(read_table(spark, root, "feed_snapshots")), log_path)
     return scan_readings(spark, log_path).select(*LOG_COLUMNS)
 
@@ -86,8 +85,12 @@ def dedupe_readings(rows: DataFrame) -> DataFrame:
 
 
 def dedupe_reading_log(spark: SparkSession, root: str) -> DataFrame:
-    """The de-duplicated reading log."""
-    return dedupe_readings(_reading_rows(spark, root))
+    """Ingest the landed feed into a reading log, rewrite its date partitions
+    without repeated readings, and read them back."""
+    log, out = fresh_path(spark, "reading-log"), fresh_path(spark, "reading-log")
+    append_readings(ingest_entities(read_table(spark, root, "feed_snapshots")), log)
+    rewrite_deduplicated(spark, log, out)
+    return scan_readings(spark, out).drop("reading_date")
 
 
 def rewrite_deduplicated(spark: SparkSession, log_path: str, out_path: str) -> None:
@@ -95,8 +98,8 @@ def rewrite_deduplicated(spark: SparkSession, log_path: str, out_path: str) -> N
     replacing only the date partitions present (dynamic partition overwrite)."""
     log = scan_readings(spark, log_path)
     deduped = dedupe_readings(log).withColumn("reading_date", F.to_date("fetched_at"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    deduped.write.mode("overwrite").partitionBy("reading_date").parquet(out_path)
+    (deduped.hint("rebalance", "reading_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reading_date").parquet(out_path))
 
 
 # ---------------------------------------------------------------- lateness

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from parkcast.operators.history import history_report, pivot_history, record_quality, to_attribute_rows
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
 from parkcast.plans.requests import RESPONSE_ENTITIES_SQL
+from parkcast.session import fresh_path
+from parkcast.sources.history import append_history, scan_history
 from parkcast.tables import read_table
 
 PERSIST_RESPONSE_HISTORY_SQL = f"""
@@ -22,10 +24,12 @@ FROM a WHERE json_type(ent, '$.' || attr_name) = 'OBJECT'
 """
 
 
-def persist_response_history(spark: SparkSession, root: str) -> DataFrame:
-    """Response notifications as history attribute rows (before ids are
-    assigned by :func:`parkcast.sources.history.append_history`)."""
-    return to_attribute_rows(read_table(spark, root, "response_notifications"))
+def persist_response_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append response notifications to the history table at ``table`` (a new
+    one by default), one row per attribute; returns the table's values."""
+    table = table or fresh_path(spark, "history")
+    append_history(to_attribute_rows(read_table(spark, root, "response_notifications")), table)
+    return scan_history(spark, table).drop("doc_id", "attr_metadata")
 
 
 PIVOT_HISTORY_SQL = """

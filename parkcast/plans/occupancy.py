@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from parkcast.operators.current import accepted_latest_rows, merge_latest
 from parkcast.operators.ranking import top_k_per_group
 from parkcast.operators.readings import clean_readings, flatten_entities, occupancy_features
+from parkcast.session import fresh_path
+from parkcast.sources.versions import merge_into
 from parkcast.tables import read_table
 
 # ---------------------------------------------------------------- inputs
@@ -265,8 +267,8 @@ SELECT name, ts, landed_at, free, ratio, occupation FROM a WHERE rn = 1
 """
 
 
-def latest_occupancy_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-occupancy table: newest accepted reading per car park,
-    built with the same merge the streaming job applies per batch."""
-    feed = read_table(spark, root, "feed_snapshots")
-    return merge_latest(None, accepted_latest_rows(feed, read_table(spark, root, "car_parks")))
+def latest_occupancy_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The newest accepted reading per car park, merged into the
+    current-occupancy table at ``table`` (a new one by default)."""
+    rows = accepted_latest_rows(read_table(spark, root, "feed_snapshots"), read_table(spark, root, "car_parks"))
+    return merge_into(spark, table or fresh_path(spark, "current-occupancy"), lambda current: merge_latest(current, rows))

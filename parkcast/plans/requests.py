@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from parkcast.functions import millis_between, seconds_between
 from parkcast.operators.entities import (
-    decode_requests, decode_responses, encode_responses, quarantine_requests, submit_requests, valid,
+    decode_requests, decode_responses, encode_responses, quarantine_requests, request_patches, submit_requests,
+    valid,
 )
 from parkcast.plans.occupancy import OCCUPANCY_BY_WEEKDAY_HOUR_SQL, load_features, summarize_weekday_hour
+from parkcast.session import fresh_path
+from parkcast.sources.versions import read_if_present
 from parkcast.tables import read_table
 
 # Integers on the wire: text or JSON numbers, truncated toward zero.
@@ -132,9 +135,16 @@ FROM ({DECODED_REQUESTS_SQL}) WHERE reject_reason IS NOT NULL
 """
 
 
-def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Bad request bodies and entities with their reason."""
-    return quarantine_requests(read_table(spark, root, "request_notifications"))
+def request_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bad request bodies and entities with their reason.
+
+    They are appended to ``quarantined`` below ``out`` (a new folder by
+    default), accepted requests to ``accepted`` beside it; returns the former."""
+    out = out or fresh_path(spark, "requests")
+    notifications = read_table(spark, root, "request_notifications")
+    valid(decode_requests(notifications)).write.mode("append").parquet(f"{out}/accepted")
+    quarantine_requests(notifications).write.mode("append").parquet(f"{out}/quarantined")
+    return spark.read.parquet(f"{out}/quarantined")
 
 
 NOTIFICATION_REDELIVERY_REPORT_SQL = """
@@ -188,9 +198,16 @@ def submitted_requests(spark: SparkSession, root: str, distinct: bool = False) -
     return submit_requests(form.distinct() if distinct else form)
 
 
-def submit_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Per form submission: dated request fields and CONFIRMATION or ERROR."""
-    return submitted_requests(spark, root).drop("sent_at")
+def submit_prediction_requests(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Per form submission: dated request fields and CONFIRMATION or ERROR.
+
+    Each confirmed request is appended to the entity update log at ``log`` (a
+    new one by default) as one PATCH, numbered after those it holds."""
+    log = log or fresh_path(spark, "entity-updates")
+    requests, held = submitted_requests(spark, root), read_if_present(spark, log)
+    last = held.agg(F.max("patch_seq")).first()[0] if held is not None else None
+    request_patches(requests, seq_base=last or 0).write.mode("append").parquet(log)
+    return requests.drop("sent_at")
 
 
 LATEST_REQUESTS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A path below :func:`work_root` that no other run uses."""
+    return work_path(spark, name, uuid.uuid4().hex)
+
+
 _SHIPPED: set[str] = set()
 
 
