@@ -135,7 +135,7 @@ def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFram
     name the model knows; others get ``reject_reason`` 'unknown_name'."""
     # Bounded by the model's vocabulary, which the driver already holds.
     known = known_names(spark, model).withColumn("_known", F.lit(True))
-    marked = requests.join(F.broadcast(known), "name", "left")
+    marked = requests.join(known, "name", "left")
     scored = predict_class(model, marked.where(F.col("_known").isNotNull()).drop("_known"), "prediction_value")
     unknown = (marked.where(F.col("_known").isNull()).drop("_known")
                .withColumn("prediction_value", F.lit(None).cast("int")))

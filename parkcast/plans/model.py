@@ -114,9 +114,7 @@ def score_batch_requests(spark: SparkSession, root: str) -> DataFrame:
 def occupancy_prediction_grid(spark: SparkSession, root: str) -> DataFrame:
     """Predicted class for every known car park, weekday, hour and month."""
     model = current_model(spark, root)
-    # The vocabulary is the model's own label list, already held by the driver.
-    names = read_table(spark, root, "car_parks", "name").join(F.broadcast(m.known_names(spark, model)), "name",
-                                                               "left_semi")
+    names = read_table(spark, root, "car_parks", "name").join(m.known_names(spark, model), "name", "left_semi")
     grid = (names.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
             .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
             .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))))
