@@ -96,17 +96,22 @@ def band_keys(signs: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.nda
     return keys.view(np.int64)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_hash`` of each row; ids may repeat, so only both together tell texts apart."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+
+
 def signed_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (128 bits that name the set) and ``bands`` of each text."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``set_id`` (128 bits that name the set) and ``bands`` of each text."""
     def sign(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
             sets = list(shingle_sets(part.column("text")))
             names = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (11, 12)] for s in sets]
-            yield {"doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_id": names,
-                   "bands": list(band_keys(signatures(sets)))}
+            yield {"doc_id": part.column("doc_id"), "text_hash": part.column("text_hash"), "n_shingles": [len(s) for s in sets],
+                   "set_id": names, "bands": list(band_keys(signatures(sets)))}
 
-    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), sign, StructType([
-        StructField("doc_id", LongType()), StructField("n_shingles", LongType()),
+    return map_texts(_keyed(docs), sign, StructType([
+        StructField("doc_id", LongType()), StructField("text_hash", LongType()), StructField("n_shingles", LongType()),
         StructField("set_id", ArrayType(LongType())), StructField("bands", ArrayType(LongType()))]))
 
 
@@ -120,8 +125,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 same.append(100 * common >= percent * (len(one) + len(two) - common))
             yield {"a": part.column("a"), "b": part.column("b"), "same": same}
 
-    both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
+    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
     found = map_texts(both, compare, StructType([StructField("a", LongType()), StructField("b", LongType()),
                                                  StructField("same", BooleanType())]), "text_b")
     return found.where("same").select("a", "b")
@@ -135,22 +140,22 @@ def _enough(common: Column, n_a: str, n_b: str, percent: int) -> Column:
 def rare_links(texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Sizes of the sets of ``texts``, and the pairs that can be alike and share a rare shingle.
 
-    The first has ``doc_id``, its number ``n`` of shingles and how many of them
+    The first has ``node``, its number ``n`` of shingles and how many of them
     are ``frequent``, the second ``a`` and ``b``.  Each rare shingle takes part
     in a bounded number of pairs."""
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
-            yield {"doc_id": part.column("doc_id"), "shingles": [s.view(np.int64) for s in shingle_sets(part.column("text"))]}
+            yield {"node": part.column("node"), "shingles": [s.view(np.int64) for s in shingle_sets(part.column("text"))]}
 
-    sets = map_texts(texts.select("doc_id", "text"), split, StructType([
-        StructField("doc_id", LongType()), StructField("shingles", ArrayType(LongType()))]))
-    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("texts"))
+    sets = map_texts(texts.select("node", "text"), split, StructType([
+        StructField("node", LongType()), StructField("shingles", ArrayType(LongType()))]))
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    owners = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("texts"))
     held = stored(each.join(owners.where(F.col("texts").between(2, RARE)).select("shingle"), "shingle"))
-    seldom = owners.where("texts = 1").select("doc_id").unionByName(held.select("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("seldom"))
-    sizes = stored(sets.select("doc_id", F.size("shingles").alias("n")).join(seldom, "doc_id", "left")
-                        .select("doc_id", "n", (F.col("n") - F.coalesce("seldom", F.lit(0))).alias("frequent")))
-    one, two = (held.select("shingle", F.col("doc_id").alias(name)) for name in "ab")
+    seldom = owners.where("texts = 1").select("node").unionByName(held.select("node")).groupBy("node").agg(F.count(F.lit(1)).alias("seldom"))
+    sizes = stored(sets.select("node", F.size("shingles").alias("n")).join(seldom, "node", "left")
+                        .select("node", "n", (F.col("n") - F.coalesce("seldom", F.lit(0))).alias("frequent")))
+    one, two = (held.select("shingle", F.col("node").alias(name)) for name in "ab")
     size_a, size_b = (sizes.toDF(name, f"n_{name}", f"frequent_{name}") for name in "ab")
     pairs = (one.join(two, "shingle").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("rare"))
              .join(size_a, "a").join(size_b, "b")
@@ -187,51 +192,46 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``docs`` (``doc_id``, ``text``).
-
-    Texts are linked if their sets have ``percent`` or more of their union in
-    common; a component's id is the smallest ``doc_id`` in it, and that document
-    is ``kept``.  A text without words has no shingles and is linked to
-    nothing.  Rows that repeat a ``doc_id`` belong to the same component where
-    their texts are alike; a row without ``doc_id`` stays alone.  Further
-    columns are ignored."""
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """:func:`near_groups` with the ``text_hash`` of each row."""
     signed = materialize(signed_documents(docs))
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = materialize(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")))
-    slots = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = slots.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    buckets = stored(slots.join(shared.drop("n"), "band").where("doc_id <> first"))
-    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        buckets.select("doc_id").unionByName(buckets.select(F.col("first").alias("doc_id"))).distinct(), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"]))
-    tested = stored(buckets.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
+    # Each class has a number of its own, as several may have the same smallest doc_id.
+    classes = materialize(full.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("head"), F.min_by("bands", "doc_id").alias("bands"))
+                          .withColumn("node", F.monotonically_increasing_id()))
+    slots = classes.select("node", F.explode("bands").alias("band"))
+    shared = slots.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1")
+    buckets = stored(slots.join(shared.drop("n"), "band").where("node <> first"))
+    wanted = classes.select("node", "head.*").join(
+        buckets.select("node").unionByName(buckets.select(F.col("first").alias("node"))).distinct(), "node", "left_semi")
+    texts = materialize(_keyed(docs).join(wanted, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"]))
+    tested = stored(buckets.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links, turns, sizes = stored(confirm(tested, texts, percent)), TURNS, None
     groups = stored(components(links))
     while True:
-        placed = (buckets.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
+        placed = (buckets.drop("component").join(groups, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
         apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         buckets = stored(placed.join(apart.select("band"), "band"))
         if buckets.isEmpty():
             break
         if sizes is None:
-            sizes, pairs = rare_links(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), percent)
-            sized = buckets.drop("first").join(sizes, "doc_id")
+            sizes, pairs = rare_links(texts.join(buckets.select("node").distinct(), "node", "left_semi"), percent)
+            sized = buckets.drop("first").join(sizes, "node")
             least = sized.groupBy("band").agg(F.min("n").alias("least"))
             buckets = stored(sized.join(least, "band").where(_enough(F.col("frequent"), "n", "least", percent)).drop("least"))
         else:
-            in_turn = F.row_number().over(Window.partitionBy("band").orderBy("doc_id"))
+            in_turn = F.row_number().over(Window.partitionBy("band").orderBy("node"))
             first = stored(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
-            bands_of = lambda rows, name: rows.groupBy("doc_id").agg(F.collect_list("band").alias(name))
-            ahead = first.join(bands_of(first, "_ahead"), "doc_id").select(
-                "band", F.col("doc_id").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"), "_ahead")
+            bands_of = lambda rows, name: rows.groupBy("node").agg(F.collect_list("band").alias(name))
+            ahead = first.join(bands_of(first, "_ahead"), "node").select(
+                "band", F.col("node").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"), "_ahead")
             # A pair that shares several buckets is formed in one of them.
-            pairs = buckets.join(bands_of(buckets, "_bands"), "doc_id").join(ahead, "band").where(
-                (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("_component"))
+            pairs = buckets.join(bands_of(buckets, "_bands"), "node").join(ahead, "band").where(
+                (F.col("a") < F.col("node")) & (F.col("component") != F.col("_component"))
                 & _enough(F.least("frequent", "_frequent"), "n", "_n", percent)
-                & (F.col("band") == F.array_min(F.array_intersect("_ahead", "_bands")))).select("a", F.col("doc_id").alias("b"))
-            buckets = buckets.join(first.select("band", "doc_id"), ["band", "doc_id"], "left_anti")
+                & (F.col("band") == F.array_min(F.array_intersect("_ahead", "_bands")))).select("a", F.col("node").alias("b"))
+            buckets = buckets.join(first.select("band", "node"), ["band", "node"], "left_anti")
             turns *= 4
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         tested = tested.unionByName(pairs)
@@ -239,15 +239,38 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = stored(components(links))
-    by_set = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "set_id", F.coalesce("component", "doc_id").alias("component_id"))
-    grouped = full.join(by_set, "set_id").select("doc_id", "n_shingles", "component_id")
-    alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    heads = groups.join(classes.select("node", "head"), "node").groupBy("component").agg(F.min("head").alias("component_head"))
+    by_set = classes.join(groups.join(heads, "component").select("node", "component_head"), "node", "left").select(
+        "set_id", F.coalesce("component_head", "head").alias("head"))
+    grouped = full.join(by_set, "set_id").select("doc_id", "text_hash", "n_shingles", F.col("head.doc_id").alias("component_id"),
+                                                 (F.struct("doc_id", "text_hash") == F.col("head")).alias("kept"))
+    alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select(
+        "doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return grouped.unionByName(alone)
+
+
+def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``docs`` (``doc_id``, ``text``).
+
+    Texts are linked if their sets have ``percent`` or more of their union in
+    common; a component's id is the smallest ``doc_id`` in it, and that document
+    is ``kept``.  A text without words has no shingles and is linked to
+    nothing.  Rows that repeat a ``doc_id`` are compared each: they belong to the
+    same component only where their texts are linked, and then one text of them
+    is kept.  Rows that repeat both have the same answer;
+    :func:`drop_near_copies` leaves one of them.  A row without ``doc_id`` stays
+    alone.  Further columns are ignored."""
+    return _grouped(docs, percent).drop("text_hash")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component of :func:`near_groups`, with its columns as they are; rows without words all stay."""
-    groups = near_groups(docs, percent)
-    gone = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    groups = materialize(_grouped(docs, percent).where("doc_id IS NOT NULL AND n_shingles > 0"))
+    row = ["_doc_id", "_text_hash"]
+    keys = groups.select(F.col("doc_id").alias(row[0]), F.col("text_hash").alias(row[1]), "kept")
+    keyed = docs.withColumns({row[0]: F.col("doc_id").cast("long"), row[1]: F.xxhash64("text")})
+    left = keyed.join(keys.where("NOT kept").select(row).distinct(), row, "left_anti")
+    again = stored(keys.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(row))
+    if not again.isEmpty():
+        left = left.join(again, row, "left_anti").unionByName(left.join(again, row, "left_semi").dropDuplicates(row))
+    return left.select(docs.columns)

@@ -97,6 +97,19 @@ def test_odd_near_copies(spark):
     assert near.near_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_ids(spark):
+    """Of two texts with one id, the copied one goes and the other stays, whichever comes first."""
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(100)) for name in "abcd")
+    rows = [(1, one, "first"), (5, one + " end", "copy"), (5, two, "own"), (6, three, "own"), (6, one + " more", "copy"),
+            (7, two + " end", "copy"), (8, four, "alike"), (8, four + " end", "alike"), (9, "said twice", "same"), (9, "said twice", "same")]
+    for made in (rows, rows[::-1]):
+        docs = frame(spark, made)
+        found = sorted((r.doc_id, r.component_id) for r in near.near_groups(docs).collect())
+        assert found == [(1, 1), (5, 1), (5, 5), (6, 1), (6, 6), (7, 5), (8, 8), (8, 8), (9, 9), (9, 9)]
+        left = sorted((r.doc_id, r.source) for r in near.drop_near_copies(docs).collect())
+        assert left == [(1, "first"), (5, "own"), (6, "own"), (8, "alike"), (9, "same")]
+
+
 def test_signatures_estimate_similarity():
     import numpy as np
     rng = np.random.default_rng(5)
