@@ -22,6 +22,7 @@ from parkcast.llm.spans import FOUND
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 #: Characters before and after a span in which context words are looked for.
 NEARBY = 48
 #: Words that make any kind less likely.
@@ -75,15 +76,22 @@ def _card(number: str) -> bool:
 
 
 def accounts(text: str) -> Iterator[tuple[int, int]]:
-    """International bank account numbers, with or without spaces; a capital word that follows is left out."""
-    for m in re.finditer(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", text):
-        end = m.end()
-        while end > m.start():
-            account = text[m.start():end].replace(" ", "")
+    """International bank account numbers, with or without spaces; a capital word that follows is left out.
+
+    A match may reach into the next number, so the search goes on where the
+    account ends, or at the next word if there is none."""
+    found = _ACCOUNT.search(text)
+    while found:
+        start, end = found.span()
+        done = start + 1
+        while end > start:
+            account = text[start:end].replace(" ", "")
             if 15 <= len(account) <= 34 and mod97(account):
-                yield m.start(), end
+                yield start, end
+                done = end
                 break
-            end = text.rfind(" ", m.start(), end)
+            end = text.rfind(" ", start, end)
+        found = _ACCOUNT.search(text, done)
 
 
 @dataclass(frozen=True)
