@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from parkcast.llm.batches import map_texts
 from parkcast.llm.words import LOWER, SPACED, mix, ngram_hashes, word_hashes
+from parkcast.operators.ranking import top_k_per_group
 from parkcast.session import materialize
 
 SHINGLE_WORDS = 5
@@ -192,6 +193,11 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def in_turn(buckets: DataFrame, turns: int) -> DataFrame:
+    """The first ``turns`` members of each bucket; no task sorts all members of a large one."""
+    return top_k_per_group(buckets, ["band"], [F.col("node")], turns, "turn", spread=["node"])
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """:func:`near_groups` with the ``text_hash`` of each row."""
     signed = materialize(signed_documents(docs))
@@ -221,8 +227,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
             least = sized.groupBy("band").agg(F.min("n").alias("least"))
             buckets = stored(sized.join(least, "band").where(_enough(F.col("frequent"), "n", "least", percent)).drop("least"))
         else:
-            in_turn = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-            first = stored(buckets.withColumn("turn", in_turn).where(F.col("turn") <= turns))
+            first = stored(in_turn(buckets, turns))
             bands_of = lambda rows, name: rows.groupBy("node").agg(F.collect_list("band").alias(name))
             ahead = first.join(bands_of(first, "_ahead"), "node").select(
                 "band", F.col("node").alias("a"), F.col("component").alias("_component"), F.col("n").alias("_n"), F.col("frequent").alias("_frequent"), "_ahead")

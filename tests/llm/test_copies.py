@@ -110,6 +110,21 @@ def test_near_copies_with_repeated_ids(spark):
         assert left == [(1, "first"), (5, "own"), (6, "own"), (8, "alike"), (9, "same")]
 
 
+def test_members_of_a_large_bucket_are_not_ranked_in_one_task(spark):
+    """More turns than Spark's own limit for ranks before a shuffle (1,000)."""
+    buckets = spark.range(200_000).select((F.col("id") % 1).alias("band"), F.col("id").alias("node"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        first = near.in_turn(buckets, 1_500)
+        assert sorted(r.node for r in first.collect()) == list(range(1_500))
+        plan = first._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    while "Exchange" not in plan.nodeName():
+        plan = plan.children().head()
+    assert plan.metrics().apply("shuffleRecordsWritten").value() <= 64 * 1_500
+
+
 def test_signatures_estimate_similarity():
     import numpy as np
     rng = np.random.default_rng(5)
