@@ -12,10 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.llm import exact, hosts, mixing, near, packing, personal, quality, rules, secrets, token_files
+from parkcast.llm import (contamination, exact, hosts, manifest, mixing, near, packing, personal, quality, rules,
+                          secrets, token_files, whitening)
+from parkcast.llm.letters import lower_ascii
 from parkcast.llm.spans import as_text, of_kinds
 from parkcast.llm.tokens import tokenizer_file
-from parkcast.session import work_path
+from parkcast.session import materialize, work_path
 from parkcast.tables import table_path
 
 #: Which parts of the crawl are wanted whatever their hosts' reputation.
@@ -100,3 +102,40 @@ def round_trip_tokens(spark: SparkSession, root: str) -> DataFrame:
 def scan_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document."""
     return _with_digest(personal.find_personal_data(table(spark, root, "documents")), tuple(k.name for k in personal.KINDS if k.always))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight components with the largest variance: one row per vector and component."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    whitened = materialize(whitening.whiten(vectors, model))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(whitened, model)).alias("identity_error"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents by language, and each document's proof tried on a copy.
+
+    Every third copy lost its capital letters, which the proof has to notice if there were any."""
+    docs, path = table(spark, root, "documents"), work_path(spark, f"manifest-{uuid.uuid4().hex}")
+    head = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    spoiled = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf, received = manifest.leaf_digest([*head, F.col("text")]), manifest.leaf_digest([*head, lower_ascii(F.col("text"))])
+    manifest.write_manifest(docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("key"), leaf.alias("digest"),
+                                        F.when(spoiled, received).alias("received")), path)
+    proofs = manifest.prove(spark, path, manifest.read_leaves(spark, path))
+    folded = manifest.fold(F.coalesce("received", "digest"), F.col("siblings"))
+    return proofs.select(F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+                         manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain passages of benchmark items, and how many of their words."""
+    return contamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
