@@ -86,7 +86,7 @@ def write_manifest(rows: DataFrame, path: str) -> None:
     trees = _grow(spark.read.parquet(f"{path}/leaves"), f"{path}/records")
     tops = trees.select(F.lit(0).alias("tree"), F.struct("tree").alias("name"), "height", "digest")
     _ranked(tops, [F.col("name")]).write.parquet(f"{path}/trees")
-    _grow(spark.read.parquet(f"{path}/trees"), f"{path}/tree-records").drop("tree").write.parquet(f"{path}/root")
+    _grow(spark.read.parquet(f"{path}/trees"), f"{path}/tree-records").write.parquet(f"{path}/root")
 
 
 def _descend(spark: SparkSession, path: str, start: DataFrame, requests: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _descend(spark: SparkSession, path: str, start: DataFrame, requests: DataFra
         wanted.append(materialize(ways) if height == 1 else ways)
 
     def arrived(height: int) -> DataFrame:
-        return start.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("at"), "digest", "passed", *own)
+        return start.where(F.col("height") == height).select("tree", (F.col("height") - height).cast("long").alias("at"), "digest", "passed", *own)
 
     front = arrived(highest)
     for height in range(highest, 0, -1):
@@ -134,7 +134,7 @@ def prove(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
     ``siblings`` lists, from the leaf up, the digests ``before`` and ``after`` the
     followed one among its run; both are empty where it is alone."""
     none = F.array().cast("array<struct<before:string,after:string>>")
-    root = spark.read.parquet(f"{path}/root").select(F.lit(0).alias("tree"), "height", "digest", none.alias("passed"), F.col("digest").alias("root"))
+    root = spark.read.parquet(f"{path}/root").select("tree", "height", "digest", none.alias("passed"), F.col("digest").alias("root"))
     trees = spark.read.parquet(f"{path}/trees").select("tree", "rank", "name", "height")
     starts = _descend(spark, f"{path}/tree-records", root, trees).select(
         F.col("name.tree").alias("tree"), "height", F.col("reached").alias("digest"), "passed", "root", F.col("reached").alias("subroot"))

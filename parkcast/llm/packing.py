@@ -29,10 +29,10 @@ from parkcast.llm.tokens import encoder
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold.  By default segments are limited by their tokens alone."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -64,9 +64,24 @@ class Packer:
         yield from self._pack(0)
 
     def _pack(self, rest: int) -> Iterator[list[tuple]]:
-        most = self.limits
-        items = self.items
-        tokens, loss = np.array([i[2] for i in items], float), np.array([self._loss(*i[1:]) for i in items], float)
+        """Examples of equal demand are one choice, so many short ones are placed as fast as a few long ones."""
+        most, stacks, slots = self.limits, [], {}
+        tokens, loss = np.zeros(0), np.zeros(0)
+
+        def put(item: tuple) -> None:
+            nonlocal tokens, loss
+            demand = item[2], self._loss(*item[1:])
+            if demand not in slots:
+                slots[demand] = len(stacks)
+                stacks.append([])
+                if len(stacks) > len(tokens):
+                    tokens, loss = (np.append(x, np.zeros(len(x) + 64)) for x in (tokens, loss))
+            at = slots[demand]
+            stacks[at].append(item)
+            tokens[at], loss[at] = demand
+
+        for item in self.items:
+            put(item)
         while self.held > rest:
             room, segments, loss_room, pieces = most.tokens, most.segments, most.loss_tokens, []
             while room and segments and self.held:
@@ -76,22 +91,25 @@ class Packer:
                 if segments == 1 and tokens.max() > room:
                     whole[:] = False  # the last segment has to fill the gap
                 at = int(np.argmax(np.where(whole, demand, -1) if whole.any() else demand))
-                key, start, length, prompt = items[at]
+                key, start, length, prompt = stacks[at][-1]
                 take = min(length, room)
                 if self._loss(start, take, prompt) > loss_room:
                     take = max(0, prompt - start) + loss_room
                 if not take:
                     break
+                stacks[at].pop()
+                if not stacks[at]:
+                    tokens[at] = loss[at] = 0
                 pieces.append((key, start, take))
                 room, segments, loss_room = room - take, segments - 1, loss_room - self._loss(start, take, prompt)
                 self.held -= take
-                items[at] = (key, start + take, length - take, prompt)
-                tokens[at], loss[at] = length - take, self._loss(start + take, length - take, prompt)
+                if length > take:
+                    put((key, start + take, length - take, prompt))
             if room and not self.held:
                 yield from self._tail(pieces)
             else:
                 yield pieces
-        self.items = [i for i in items if i[2]]
+        self.items = [item for stack in stacks for item in stack]
 
     def _tail(self, pieces: list[tuple]) -> Iterator[list[tuple]]:
         """Cut a sequence that isn't full into some whose lengths are powers of two."""
@@ -158,8 +176,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end: int = 1, limits: Limit
 
         number = 0
         for part in parts:
-            texts = part.column("text").to_pylist()
+            texts = part.column("text")
             if prompt:
+                texts = texts.to_pylist()
                 cuts = [min(max(n or 0, 0), len(t)) for n, t in zip(part.column("_prompt").to_pylist(), texts)]
                 before = encode([t[:n] for t, n in zip(texts, cuts)])
                 answers = encode([t[n:] for t, n in zip(texts, cuts)], end)

@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end: int = 1,
             if writer is None:
                 name = f"ids-{number:06d}-{uuid.uuid4().hex}.bin"
                 writer = TokenFileWriter(fs.FileSystem.from_uri(path)[0].open_output_stream(f"{folder}/{name}"), bits)
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist(), end)):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"), end)):
                 writer.add(doc_id, ids)
         if writer:
             writer.close()

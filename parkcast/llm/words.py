@@ -55,6 +55,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def span_hashes(raw: np.ndarray, at: np.ndarray, end: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+    """The hash of each run of bytes from ``at`` to before ``end``; ``fold`` maps bytes before they are hashed."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((fold[raw] if fold is not None else raw).astype(np.uint64) * _power(_BASE, len(raw)), out=total[1:])
+    return mix((total[end] - total[at]) * _power(_INVERSE, len(raw))[at] + (end - at).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, classes: np.ndarray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and where each text's words begin (one more at the end).
 
@@ -72,10 +79,7 @@ def word_hashes(texts: pa.Array, classes: np.ndarray, fold: np.ndarray | None =
     end = np.append(at[1:], len(raw))
     real = kind[at] > 0
     at, end = at[real], end[real]
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((fold[raw] if fold is not None else raw).astype(np.uint64) * _power(_BASE, len(raw)), out=total[1:])
-    hashes = (total[end] - total[at]) * _power(_INVERSE, len(raw))[at]
-    return mix(hashes + (end - at).astype(np.uint64)), np.searchsorted(at, starts).astype(np.int64)
+    return span_hashes(raw, at, end, fold), np.searchsorted(at, starts).astype(np.int64)
 
 
 def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

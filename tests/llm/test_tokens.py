@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import itertools
+import time
 import zlib
 from collections import defaultdict
 
@@ -10,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from parkcast.llm import packing, queries, token_files
+from parkcast.llm import packing, queries, token_files, tokens
 from parkcast.llm.tokens import TextEncoder, tokenizer_file
 from parkcast.session import work_path
 from tests.conftest import SF001
@@ -34,6 +36,21 @@ def test_encoder_equals_tokenizer():
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_joins_and_cuts_as_the_tokenizer_does(monkeypatch):
+    """Every short text over a few awkward characters, looked up among others, and a long one in parts."""
+    parts = ["a", "B", "'", "s", "re", ".", ",'", "1", "\u00e9", "\u00c9", "\u2026", "\u0301", " ", "\n", "\t", "-", "<", "\u03a3", "\u00b2"]
+    texts = ["".join(p) for n in (1, 2, 3) for p in itertools.product(parts, repeat=n)]
+    whole = Tokenizer.from_str(tokenizer_file())
+    expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(tokenizer_file()).encode(texts)] == expected
+    monkeypatch.setattr(tokens, "PART", 400)
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    long = " ".join(f"word{i} Stra\u00dfe, don't" for i in range(300)) + "x" * 900
+    coder = TextEncoder(tokenizer_file())
+    for _ in range(2):
+        assert np.frombuffer(coder.encode([long])[0], "<u4").tolist() == whole.encode(long, add_special_tokens=False).ids
+
+
 def check_sequences(rows, limits):
     sequences = defaultdict(list)
     for r in rows:
@@ -77,6 +94,16 @@ def test_packing_keeps_all_three_limits(spark):
     assert padding < 0.35 * total  # the loss limit binds, not the tokens
 
 
+def test_short_examples_leave_no_gaps():
+    packer, rng = packing.Packer(packing.Limits()), np.random.default_rng(2)
+    lengths = [15] * 50_000 + rng.integers(1, 40, 10_000).tolist()
+    begin = time.process_time()
+    sequences = [s for i, n in enumerate(lengths) for s in packer.add(i, n)] + list(packer.finish())
+    assert time.process_time() - begin < 30  # some 2 s; far more if each placement looked at every example
+    sizes = [sum(length for *_, length in s) for s in sequences]
+    assert sum(sizes) == sum(lengths) and all(n == 2048 or n & (n - 1) == 0 for n in sizes)
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ODD)
     packed = packing.pack_documents(docs, tokenizer_file())
