@@ -25,14 +25,22 @@ def _col(c) -> Column:
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+#: Removed around numbers: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def _trim(c: Column) -> Column:
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
 def _number(c: Column) -> Column:
     """The DOUBLE that a text holds, else NULL."""
-    text = F.trim(c)
+    text = _trim(c)
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def parse_int(c) -> Column:
-    """Text or JSON number to INT: outer spaces removed, read as a decimal
+    """Text or JSON number to INT: outer white space removed, read as a decimal
     number (exponent allowed) and truncated toward zero.  Empty, non-numeric,
     non-finite or out-of-range text gives NULL ("12.7" -> 12, "1e2" -> 100)."""
     return _number(_col(c).cast("string")).try_cast("int")
@@ -96,7 +104,7 @@ def type_tag(c) -> Column:
     blank or numeric, else ``String``."""
     c = _col(c)
     numeric = _number(c).isNotNull()
-    return F.when(c.isNull() | (F.trim(c) == "") | numeric, F.lit("Integer")).otherwise(F.lit("String"))
+    return F.when(c.isNull() | (_trim(c) == "") | numeric, F.lit("Integer")).otherwise(F.lit("String"))
 
 
 def request_id(sent_at) -> Column:

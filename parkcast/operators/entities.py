@@ -138,13 +138,27 @@ def request_patches(requests: DataFrame, entity_id: Column | None = None,
     ``seq_base`` (the log's current maximum)."""
     entity_id = entity_id if entity_id is not None else F.concat(F.lit("req-"), F.col("socket_id"))
     confirmed = requests.where(F.col("status") == "CONFIRMATION")
-    wire = {"predictionId": "prediction_id", "socketId": "socket_id", "name": "name", "year": "year",
-            "month": "month", "day": "day", "weekday": "weekday", "time": "hour"}
-    attrs = F.array(*[F.struct(F.lit(k).alias("attr_name"), F.col(v).cast("string").alias("attr_value"))
-                      for k, v in wire.items()])
     numbered = confirmed.withColumn("patch_seq", F.monotonically_increasing_id() + F.lit(seq_base + 1))
-    patched = numbered.select(
-        "patch_seq", F.col("sent_at").alias("ts"), entity_id.alias("entity_id"),
-        F.lit(entity_type).alias("entity_type"), F.explode(attrs).alias("a"))
+    return patch_rows(numbered.withColumn("ts", F.col("sent_at")), REQUEST_COLUMNS, entity_id, entity_type)
+
+
+#: Wire attributes of both entities and the columns that hold them.
+REQUEST_COLUMNS = {"predictionId": "prediction_id", "socketId": "socket_id", "name": "name", "year": "year",
+                   "month": "month", "day": "day", "weekday": "weekday", "time": "hour"}
+RESPONSE_COLUMNS = {"predictionId": "prediction_id", "socketId": "socket_id", "predictionValue": "prediction_value",
+                    "name": "name", "weekday": "weekday", "time": "hour"}
+#: Tags of the response entity, whatever its values look like.
+RESPONSE_TAGS = {"predictionId": "String", "socketId": "String", "predictionValue": "Integer", "name": "String",
+                 "weekday": "Integer", "time": "Integer"}
+
+
+def patch_rows(rows: DataFrame, columns: dict[str, str], entity_id: Column, entity_type: str,
+               tags: dict[str, str] | None = None) -> DataFrame:
+    """Change-log rows of one PATCH per row of ``rows`` (``patch_seq``, ``ts`` and the ``columns`` of its attributes).
+
+    ``tags`` gives fixed type tags; without it each value has the tag it looks like."""
+    attrs = F.array(*[F.struct(F.lit(k).alias("attr_name"), F.lit((tags or {}).get(k)).cast("string").alias("tag"),
+                               F.col(c).cast("string").alias("attr_value")) for k, c in columns.items()])
+    patched = rows.select("patch_seq", "ts", entity_id.alias("entity_id"), F.lit(entity_type).alias("entity_type"), F.explode(attrs).alias("a"))
     return patched.select("patch_seq", "ts", "entity_id", "entity_type", F.col("a.attr_name").alias("attr_name"),
-                          type_tag(F.col("a.attr_value")).alias("attr_type"), F.col("a.attr_value").alias("attr_value"))
+                          F.coalesce("a.tag", type_tag(F.col("a.attr_value"))).alias("attr_type"), F.col("a.attr_value").alias("attr_value"))

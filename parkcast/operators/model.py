@@ -157,13 +157,24 @@ def version_name(prefix: str, at: dt.datetime | None = None) -> str:
     return f"{prefix}{at:%Y%m%d_%H%M}"
 
 
+def save_version(model: PipelineModel, store: str, prefix: str, at: dt.datetime | None = None) -> str:
+    """Save a new version, failing if it exists, and leave ``current`` as it is."""
+    version = version_name(prefix, at)
+    model.write().save(f"{store}/{version}")
+    return version
+
+
+def save_current(model: PipelineModel, store: str) -> None:
+    """Make ``model`` the one that scoring jobs load."""
+    model.write().overwrite().save(f"{store}/current")
+
+
 def save_model(model: PipelineModel, store: str, prefix: str = FOREST_PREFIX,
                at: dt.datetime | None = None) -> str:
     """Save a new version (failing if it exists) and overwrite ``current``;
     returns the version name."""
-    version = version_name(prefix, at)
-    model.write().save(f"{store}/{version}")
-    model.write().overwrite().save(f"{store}/current")
+    version = save_version(model, store, prefix, at)
+    save_current(model, store)
     return version
 
 

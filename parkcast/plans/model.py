@@ -8,7 +8,6 @@ saves it, later jobs load it.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -57,7 +56,7 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store(spark: SparkSession, root: str) -> str:
     """The model store for the data under ``root``."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "models", key)
 
 
@@ -69,20 +68,22 @@ def current_model(spark: SparkSession, root: str) -> PipelineModel:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        m.save_model(m.train_forest(_sides(spark, root)[0], seed=SEED), store)
+        m.save_current(m.train_forest(_sides(spark, root)[0], seed=SEED), store)
     return m.load_model(store)
 
 
 def train_occupancy_forest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Fit the forest on the training side, save it as a new version and as
     the current model that the scoring jobs load, and return held-out rows with
-    their prediction.  :func:`evaluate_occupancy_model` reports its accuracy."""
+    their prediction.  Their accuracy, beside the share of the most frequent
+    class, is saved as ``reports/<version>`` in the store."""
     store = store or model_store(spark, root)
     train, test = _sides(spark, root)
     model = m.train_forest(train, seed=SEED)
-    m.save_model(model, store)
-    rows = test.select("name", "weekday", "hour", "month", "occupation")
-    return m.predict_class(model, rows)
+    version = m.save_model(model, store)
+    predicted = m.predict_class(model, test.select("name", "weekday", "hour", "month", "occupation"))
+    m.accuracy_report(predicted).write.parquet(f"{store}/reports/{version}")
+    return predicted
 
 
 def evaluate_occupancy_model(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parkcast.operators.current import accepted_latest_rows, merge_latest
 from parkcast.operators.ranking import top_k_per_group
-from parkcast.operators.readings import clean_readings, flatten_entities, occupancy_features
+from parkcast.operators.readings import accepted, clean_readings, flatten_entities, occupancy_features
+from parkcast.operators.series import even_series
 from parkcast.session import fresh_path
 from parkcast.sources.versions import merge_into
 from parkcast.tables import read_table
@@ -272,3 +273,24 @@ def latest_occupancy_upsert(spark: SparkSession, root: str, table: str | None =
     current-occupancy table at ``table`` (a new one by default)."""
     rows = accepted_latest_rows(read_table(spark, root, "feed_snapshots"), read_table(spark, root, "car_parks"))
     return merge_into(spark, table or fresh_path(spark, "current-occupancy"), lambda current: merge_latest(current, rows))
+
+
+# ---------------------------------------------------------------- even series
+
+REGULAR_OCCUPANCY_SERIES_SQL = f"""
+WITH c AS (SELECT name, ts, arg_max(struct_pack(free, ratio, occupation), struct_pack(a := landed_at, b := -free)) AS r
+           FROM ({CLEAN_READINGS_SQL}) WHERE reject_reason IS NULL GROUP BY ALL),
+g AS (SELECT name, unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, MIN(ts) + INTERVAL 899999999 MICROSECOND), MAX(ts),
+                                          INTERVAL 15 MINUTE)) AS slot FROM c GROUP BY name)
+SELECT g.name, slot, c.ts AS read_at, r.free AS free, r.ratio AS ratio, r.occupation AS occupation,
+       CAST((epoch_us(slot) - epoch_us(c.ts)) // 60000000 AS BIGINT) AS age_minutes
+FROM g ASOF JOIN c ON g.name = c.name AND g.slot >= c.ts
+"""
+
+
+def regular_occupancy_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each car park's occupancy every 15 minutes, carrying the last known reading forward."""
+    clean = accepted(load_clean(spark, root, ("landed_at",)))
+    newest = F.max_by(F.struct("free", "ratio", "occupation"), F.struct("landed_at", -F.col("free")))
+    readings = clean.groupBy("name", "ts").agg(newest.alias("_r")).select("name", "ts", "_r.*")
+    return even_series(readings, "name", ["free", "ratio", "occupation"])

@@ -60,10 +60,15 @@ def elements(body: Column) -> Column:
 def entities(df: DataFrame, schema: T.StructType, keep=("received_at",), with_index: bool = False) -> DataFrame:
     """One row per element of each body's data array (``entity`` struct, without
     attributes where the element is no entity); invalid bodies and missing,
-    null or empty arrays give no rows."""
-    one = df.select(*keep, F.posexplode(elements(F.col("body"))).alias("entity_index", "_text"))
-    entity = F.from_json("_text", schema["data"].dataType.elementType, STRICT).alias("entity")
-    return one.select(*keep, *(["entity_index"] if with_index else []), entity)
+    null or empty arrays give no rows.
+
+    Entities are parsed within the array that is exploded, and an outer explode
+    is filtered: otherwise Spark copies the parsing into later filters, once for
+    each attribute they look at."""
+    one = schema["data"].dataType.elementType
+    parsed = F.transform(elements(F.col("body")), lambda text: F.from_json(text, one, STRICT))
+    rows = df.select(*keep, F.posexplode_outer(parsed).alias("entity_index", "entity")).where("entity_index IS NOT NULL")
+    return rows if with_index else rows.drop("entity_index")
 
 
 def read_notifications(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

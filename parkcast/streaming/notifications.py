@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from parkcast.functions import event_time, wall_clock
+from parkcast.functions import event_time, micros_between, wall_clock
 from parkcast.operators.entities import decode_requests, encode_responses
 from parkcast.operators.history import to_attribute_rows
 from parkcast.operators.model import score_requests
-from parkcast.session import ship_package
+from parkcast.operators.throttle import throttle
 from parkcast.sources.history import with_doc_ids
 from parkcast.sources.notifications import elements, read_notification_stream
+from parkcast.sources.versions import read_if_present
 from parkcast.streaming.common import batch_path, finish, with_trigger, write_batch
 
 # ---------------------------------------------------------------- history
@@ -39,47 +35,37 @@ def history_stream_append(spark: SparkSession, landing: str, history: str, check
 
 # ---------------------------------------------------------------- throttle
 
-_THROTTLED = T.StructType([T.StructField("subscription_id", T.StringType()),
-                           T.StructField("received_at", T.TimestampNTZType()),
-                           T.StructField("body", T.StringType())])
-_LAST_KEPT = T.StructType([T.StructField("last_kept_us", T.LongType())])
-
-
-def _micros(s: pd.Series) -> pd.Series:
-    return s.astype("datetime64[us]").astype("int64")
+def read_last_kept(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    """``subscription_id`` and ``last_kept`` when batch ``before`` began; None before the first one."""
+    return read_if_present(spark, batch_path(f"{out}/last", before - 1))
 
 
 def throttle_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, seconds: int = 5,
-                    lateness: str = "1 hour", trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
+                    trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a request notification only if it comes ``seconds`` after the
-    last kept one of its subscription.  State is that one timestamp per
-    subscription; it expires once the watermark passes it by the limit, when
-    no later row can fall within the limit any more."""
-    ship_package(spark)
-    limit_us = seconds * 1_000_000
-    rows = (read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
-            .withColumn("_event", event_time("received_at")).withWatermark("_event", lateness))
+    last kept one of its subscription, over all batches.
+
+    What carries over is one time per subscription, saved with each batch.  Rows
+    within the limit of that time, or before it, are dropped; the others go through
+    the batch throttle, which splits a busy subscription over tasks.  Kept rows are
+    in ``out/kept``, a folder per batch, which a repeated batch overwrites."""
+    rows = read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
 
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["received_at", "body"], kind="mergesort").reset_index(drop=True)
-        last = state.get[0] if state.exists else None
-        keep = []
-        for i, t in enumerate(_micros(pdf["received_at"]).tolist()):
-            if last is None or t >= last + limit_us:
-                keep.append(i)
-                last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + limit_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        yield pdf.iloc[keep][["subscription_id", "received_at", "body"]]
-
-    kept = rows.groupBy("subscription_id").applyInPandasWithState(
-        step, _THROTTLED, _LAST_KEPT, "append", "EventTimeTimeout")
-    writer = (kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"))
-    return finish(with_trigger(writer, trigger).start(out), trigger)
+    def step(df: DataFrame, batch_id: int) -> None:
+        last = read_last_kept(spark, out, batch_id)
+        if last is None:
+            last = df.sparkSession.createDataFrame([], "subscription_id string, last_kept timestamp_ntz")
+        known = last.withColumnRenamed("subscription_id", "_subscription")
+        due = F.col("last_kept").isNull() | (micros_between("last_kept", "received_at") >= seconds * 1_000_000)
+        open_rows = (df.select("subscription_id", "received_at", "body")
+                     .join(known, F.col("subscription_id").eqNullSafe(F.col("_subscription")), "left").where(due).drop("_subscription", "last_kept"))
+        write_batch(throttle(open_rows, ["subscription_id"], "received_at", ["body"], seconds), f"{out}/kept", batch_id)
+        kept = df.sparkSession.read.parquet(batch_path(f"{out}/kept", batch_id)).select("subscription_id", F.col("received_at").alias("last_kept"))
+        newest = last.unionByName(kept).groupBy("subscription_id").agg(F.max("last_kept").alias("last_kept"))
+        write_batch(newest, f"{out}/last", batch_id)
+
+    writer = rows.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 # ---------------------------------------------------------------- load
@@ -130,12 +116,14 @@ def score_decoded(spark: SparkSession, model: PipelineModel, decoded: DataFrame)
 
 
 def score_request_stream(spark: SparkSession, model: PipelineModel, landing: str, out: str, checkpoint: str,
-                         trigger: str | None = "availableNow", files_per_trigger: int | None = None) -> StreamingQuery:
+                         trigger: str | None = "availableNow", files_per_trigger: int | None = None,
+                         response_entity: str = "res-shared-0001") -> StreamingQuery:
     """Score request notifications as they arrive with a model loaded once.
 
     Per batch: every decoded entity with its prediction or reject reason
-    goes to ``out/responses``, and the response-entity JSON updates of the
-    scored ones to ``out/updates``, both in folders of the batch id."""
+    goes to ``out/responses``, and for each scored one the JSON update of the
+    response entity, with the entity's id, to ``out/updates``; both in folders of
+    the batch id."""
     rows = read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
 
     def score(df: DataFrame, batch_id: int) -> None:
@@ -143,7 +131,7 @@ def score_request_stream(spark: SparkSession, model: PipelineModel, landing: str
         try:
             write_batch(result, f"{out}/responses", batch_id)
             updates = encode_responses(result.where(F.col("reject_reason").isNull())
-                                       .withColumn("weekday", F.col("weekday") + 1))
+                                       .withColumn("weekday", F.col("weekday") + 1)).withColumn("entity_id", F.lit(response_entity))
             write_batch(updates, f"{out}/updates", batch_id)
         finally:
             result.unpersist()

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from parkcast.plans import feed_checks, history, model, occupancy, requests, routing
+from parkcast.plans import feed_checks, history, model, occupancy, requests, routing, served
 
 from .compare import assert_same
 from .conftest import DATA_DIR, SF001
@@ -52,6 +52,10 @@ CASES = [
     (requests.demand_vs_occupancy, requests.DEMAND_VS_OCCUPANCY_SQL),
     (requests.session_funnel, requests.SESSION_FUNNEL_SQL),
     (routing.entity_state_job, routing.ENTITY_STATE_SQL),
+    (routing.entity_state_at, routing.ENTITY_STATE_AT_SQL),
+    (served.trace_predictions, served.TRACE_PREDICTIONS_SQL),
+    (served.verify_served_predictions, served.VERIFY_SERVED_PREDICTIONS_SQL),
+    (occupancy.regular_occupancy_series, occupancy.REGULAR_OCCUPANCY_SERIES_SQL),
     (routing.detect_changes_job, routing.DETECT_CHANGES_SQL),
     (routing.match_subscriptions_job, routing.MATCH_SUBSCRIPTIONS_SQL),
     (routing.route_entity_notifications, routing.ROUTE_ENTITY_NOTIFICATIONS_SQL),
