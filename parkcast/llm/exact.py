@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkcast.llm.columns import put_back, set_aside
 from parkcast.session import materialize
 
 #: Bits of one bitmap that ``bitmap_construct_agg`` makes.
@@ -77,6 +78,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row for each distinct text of ``docs``: the one with the largest ``doc_id``, with its columns as they are."""
-    unique, maybe = _split(docs)
+    used = ["doc_id", "text"]
+    unique, maybe = _split(set_aside(docs, used))
     first = maybe.where(F.col("doc_id").eqNullSafe(F.col("_keep_id"))).dropDuplicates(["_sha256"])
-    return unique.select(docs.columns).unionByName(first.select(docs.columns))
+    return put_back(unique.unionByName(first, allowMissingColumns=True), docs.columns, used)

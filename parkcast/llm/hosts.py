@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 
 from parkcast.session import materialize
 
-#: Second-level labels under which two-letter country domains register names.
-REGISTRIES = ("ac", "co", "com", "edu", "gov", "net", "org")
+#: Second-level labels under which two-letter country domains register names, such as co.uk, or.jp or gob.es.
+REGISTRIES = (
+    "ac", "ad", "art", "asso", "biz", "club", "co", "com", "coop", "ed", "edu", "firm", "gen", "go", "gob", "gouv", "gov",
+    "govt", "gr", "id", "idv", "ind", "info", "k12", "lg", "ltd", "me", "med", "mil", "mod", "muni", "name", "ne", "net", "nhs",
+    "nic", "nom", "or", "org", "plc", "police", "pro", "re", "res", "sch", "school", "store", "tm", "tv", "web",
+)
+#: Suffixes of one label below others under which sites of strangers live side by side.
+SHARED_HOSTS = ("appspot.com", "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "vercel.app",
+                "web.app", "wordpress.com")
+#: An address in place of a name: four numbers, or IPv6 in brackets.
+ADDRESS = r"^([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+|\[.*\])$"
 
 
 @dataclass(frozen=True)
@@ -51,14 +60,19 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def with_levels(hosts: DataFrame) -> DataFrame:
-    """Add the ``suffix`` and the registered ``domain`` of ``host`` (without its port)."""
-    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+    """Add the ``suffix`` and the registered ``domain`` of ``host`` (without its port).
+
+    An address has no parents: it is its own domain, and its suffix is empty."""
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    address, labels = name.rlike(ADDRESS), F.split(name, r"\.")
     n = F.size("_labels")
     last = F.element_at("_labels", -1)
     country = (F.length(last) == 2) & (n >= 2) & F.try_element_at("_labels", F.lit(-2)).isin(*REGISTRIES)
-    size = F.when(country, 2).otherwise(1)
+    shared = F.array_join(F.slice("_labels", F.greatest(n - 1, F.lit(1)), 2), ".").isin(*SHARED_HOSTS)
+    size = F.when(country | shared, 2).otherwise(1)
     tail = lambda k: F.array_join(F.slice("_labels", F.greatest(n - k, F.lit(0)) + 1, k), ".")
-    return hosts.withColumn("_labels", labels).withColumn("suffix", tail(size)).withColumn("domain", tail(size + 1)).drop("_labels")
+    return (hosts.withColumn("_labels", labels).withColumn("suffix", F.when(address, "").otherwise(tail(size)))
+            .withColumn("domain", F.when(address, name).otherwise(tail(size + 1))).drop("_labels"))
 
 
 def prior_strength(children: DataFrame) -> float:

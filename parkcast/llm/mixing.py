@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkcast.llm.batches import WORD
+from parkcast.llm.columns import put_back, set_aside
 from parkcast.session import materialize
 
-#: Sources whose targets are sent to every executor; beyond that they are joined by a shuffle.
-FEW_SOURCES = 100_000
-
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -52,10 +50,9 @@ def _plan(docs: DataFrame, weights: Sequence[float], share: float, most: float,
     sized = docs.withColumn("_size", word_count(F.col("text")))
     totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
     targets = materialize(source_targets(totals, weights, share, most).toDF("_source", "_source_size", "_target"))
-    few = targets.count() <= FEW_SOURCES
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (sized.join(F.broadcast(targets) if few else targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("_copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")))
 
 
@@ -72,4 +69,6 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0, seed: int = 17) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_plan` says, with its columns as they are."""
     repeats = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return _plan(docs, weights, share, most, seed).where("_copies > 0").withColumn("_copy", repeats).select(docs.columns)
+    used = ["doc_id", "text", "source"]
+    copies = _plan(set_aside(docs, used), weights, share, most, seed).where("_copies > 0").withColumn("_copy", repeats)
+    return put_back(copies, docs.columns, used)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from parkcast.llm.batches import map_texts
+from parkcast.llm.columns import put_back, set_aside
 from parkcast.llm.words import LOWER, SPACED, mix, ngram_hashes, word_hashes
 from parkcast.operators.ranking import top_k_per_group
 from parkcast.session import materialize
@@ -271,11 +272,11 @@ def near_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component of :func:`near_groups`, with its columns as they are; rows without words all stay."""
     groups = materialize(_grouped(docs, percent).where("doc_id IS NOT NULL AND n_shingles > 0"))
-    row = ["_doc_id", "_text_hash"]
+    row, used = ["_doc_id", "_text_hash"], ["doc_id", "text"]
     keys = groups.select(F.col("doc_id").alias(row[0]), F.col("text_hash").alias(row[1]), "kept")
-    keyed = docs.withColumns({row[0]: F.col("doc_id").cast("long"), row[1]: F.xxhash64("text")})
+    keyed = set_aside(docs, used).withColumns({row[0]: F.col("doc_id").cast("long"), row[1]: F.xxhash64("text")})
     left = keyed.join(keys.where("NOT kept").select(row).distinct(), row, "left_anti")
     again = stored(keys.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(row))
     if not again.isEmpty():
         left = left.join(again, row, "left_anti").unionByName(left.join(again, row, "left_semi").dropDuplicates(row))
-    return left.select(docs.columns)
+    return put_back(left, docs.columns, used)

@@ -189,6 +189,25 @@ def test_url_rules_and_reputation(spark):
     assert hosts.judge_urls(pages.limit(0), outcomes.limit(0), queries.URL_RULES).count() == 0
 
 
+def test_registered_domains(spark):
+    expected = {"a.b.example.com": ("com", "example.com"), "shop.b.or.jp": ("or.jp", "b.or.jp"), "x.co.uk:80": ("co.uk", "x.co.uk"), "10.0.0.5": ("", "10.0.0.5"),
+                "99.1.0.5:8080": ("", "99.1.0.5"), "[::1]:80": ("", "[::1]"), "me.github.io": ("github.io", "me.github.io"), "localhost": ("localhost", "localhost"),
+                "com": ("com", "com"), "": ("", ""), "example.de": ("de", "example.de")}
+    found = hosts.with_levels(spark.createDataFrame([(h,) for h in expected], "host string")).collect()
+    assert {r.host: (r.suffix, r.domain) for r in found} == expected
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    """Names that the operators use themselves, with values made up for the test."""
+    names = ["_hash", "_sha256", "_size", "_doc_id", "_text_hash", "_aside", "_copies", "_keep_id", "source size.x"]
+    schema = "doc_id long, " + ", ".join(f"`{n}` string" for n in names[:5]) + ", text string, source string, " + ", ".join(f"`{n}` string" for n in names[5:])
+    texts = ["same text", "same text", "another one altogether", None]
+    docs = spark.createDataFrame([(i, *[f"{n}{i}" for n in names[:5]], t, "s", *[f"{n}{i}" for n in names[5:]]) for i, t in enumerate(texts)], schema)
+    whole = {tuple(r) for r in docs.collect()}
+    for kept, count in ((exact.drop_copies(docs), 3), (near.drop_near_copies(docs), 3), (mixing.mix(docs, (1,), 1.0), 4)):
+        assert kept.columns == docs.columns and kept.count() == count and {tuple(r) for r in kept.collect()} <= whole
+
+
 def test_quality_on_held_out_documents(spark):
     labels = {r.doc_id: r.quality for r in queries.table(spark, SF001, "labels").collect()}
     rows = queries.score_documents(spark, SF001).collect()
