@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from parkcast.plans import feed_checks, history, model, occupancy, requests, routing, served
+from parkcast.plans import feed_checks, history, hours, model, occupancy, requests, routing, served
 
 from .compare import assert_same
 from .conftest import DATA_DIR, SF001
@@ -56,6 +56,7 @@ CASES = [
     (served.trace_predictions, served.TRACE_PREDICTIONS_SQL),
     (served.verify_served_predictions, served.VERIFY_SERVED_PREDICTIONS_SQL),
     (occupancy.regular_occupancy_series, occupancy.REGULAR_OCCUPANCY_SERIES_SQL),
+    (hours.unusual_hours, hours.UNUSUAL_HOURS_SQL),
     (routing.detect_changes_job, routing.DETECT_CHANGES_SQL),
     (routing.match_subscriptions_job, routing.MATCH_SUBSCRIPTIONS_SQL),
     (routing.route_entity_notifications, routing.ROUTE_ENTITY_NOTIFICATIONS_SQL),
