@@ -15,6 +15,7 @@ from parkcast.operators.sequences import runs, with_previous
 from parkcast.plans.occupancy import OCCUPANCY_FEATURES_SQL, load_features
 from parkcast.session import fresh_path, ship_package
 from parkcast.sources.feed import LOG_COLUMNS, append_readings, ingest_entities, scan_readings
+from parkcast.sources.versions import merge_into
 from parkcast.tables import read_table
 
 # ---------------------------------------------------------------- ingest
@@ -84,22 +85,23 @@ def dedupe_readings(rows: DataFrame) -> DataFrame:
                     F.col("_first").getField("landed_at").alias("landed_at")))
 
 
-def dedupe_reading_log(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the landed feed into a reading log, rewrite its date partitions
-    without repeated readings, and read them back."""
-    log, out = fresh_path(spark, "reading-log"), fresh_path(spark, "reading-log")
-    append_readings(ingest_entities(read_table(spark, root, "feed_snapshots")), log)
-    rewrite_deduplicated(spark, log, out)
-    return scan_readings(spark, out).drop("reading_date")
+def dedupe_reading_log(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Add the landed feed to the de-duplicated reading log at ``log`` (a new one
+    by default) and return the log."""
+    landed = ingest_entities(read_table(spark, root, "feed_snapshots"))
+    return merge_deduplicated(landed, log or fresh_path(spark, "reading-log")).drop("reading_date")
 
 
-def rewrite_deduplicated(spark: SparkSession, log_path: str, out_path: str) -> None:
-    """Write the reading log at ``log_path`` de-duplicated to ``out_path``,
-    replacing only the date partitions present (dynamic partition overwrite)."""
-    log = scan_readings(spark, log_path)
-    deduped = dedupe_readings(log).withColumn("reading_date", F.to_date("fetched_at"))
-    (deduped.hint("rebalance", "reading_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_date").parquet(out_path))
+def merge_deduplicated(landed: DataFrame, log: str) -> DataFrame:
+    """Merge reading-log rows into the log at ``log``, one row per distinct reading.
+
+    The date partitions are rewritten as the log's next version, so readers never
+    see repeats or a half-written log, and merging rows again changes nothing."""
+    def merge(held: DataFrame | None) -> DataFrame:
+        rows = landed if held is None else held.unionByName(landed)
+        return dedupe_readings(rows).withColumn("reading_date", F.to_date("fetched_at")).hint("rebalance", "reading_date")
+
+    return merge_into(landed.sparkSession, log, merge, "reading_date")
 
 
 # ---------------------------------------------------------------- lateness

@@ -31,8 +31,10 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("version") == newest).drop("version")
 
 
-def merge_into(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Write ``merge`` of the current table (None at first) as its next version, and read that back."""
+def merge_into(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame], *partition_by: str) -> DataFrame:
+    """Write ``merge`` of the current table (None at first) as its next version, and read that back.
+
+    ``partition_by`` names columns to lay the version out by."""
     current = None if read_if_present(spark, path) is None else read_current(spark, path)
-    merge(current).write.parquet(f"{path.rstrip('/')}/version={int(time.time() * 1000)}")
+    merge(current).write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/version={int(time.time() * 1000)}")
     return read_current(spark, path)

@@ -35,7 +35,7 @@ def test_ingest_stamps_every_row(spark):
 
 
 def test_ingest_appends_and_rewrites_dedup(spark, tmp_path):
-    from parkcast.plans.feed_checks import rewrite_deduplicated
+    from parkcast.plans.feed_checks import merge_deduplicated
     from parkcast.sources.feed import append_readings, scan_readings
     t = dt.datetime(2024, 3, 5, 7, 45)
     later = dt.datetime(2024, 3, 5, 7, 46)
@@ -47,10 +47,10 @@ def test_ingest_appends_and_rewrites_dedup(spark, tmp_path):
     append_readings(log, path)
     assert scan_readings(spark, path).count() == 4
     out = str(tmp_path / "dedup")
-    rewrite_deduplicated(spark, path, out)
-    kept = spark.read.parquet(out).collect()
-    assert len(kept) == 1 and kept[0].source_file == "f1" and kept[0].landed_at == t
-    assert kept[0].reading_date == dt.date(2024, 3, 5)
+    for _ in range(2):
+        kept = merge_deduplicated(scan_readings(spark, path), out).collect()
+        assert len(kept) == 1 and kept[0].source_file == "f1" and kept[0].landed_at == t
+        assert kept[0].reading_date == dt.date(2024, 3, 5)
 
 
 def test_extreme_count_is_out_of_range(spark):
