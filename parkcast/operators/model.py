@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.functions import round_prediction
+from parkcast.operators.forest import Forest
 from parkcast.operators.ranking import global_rank
 
 CATEGORICAL = ("name", "weekday")
@@ -60,39 +60,53 @@ def category_vocabulary(features: DataFrame, cols=CATEGORICAL) -> DataFrame:
             .select("feature", "value", "rows", (F.col("_g") - F.col("_first")).cast("int").alias("idx")))
 
 
-def feature_stages() -> list:
-    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            stringOrderType="frequencyDesc", handleInvalid="error")
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=True)
+def count_rows(features: DataFrame, label: str) -> DataFrame:
+    """How many rows have each combination of inputs and ``label``."""
+    return (features.select(*CATEGORICAL, *NUMERIC, F.col(label).cast("double").alias("label"))
+            .groupBy(*CATEGORICAL, *NUMERIC, "label").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def feature_stages(counted: DataFrame) -> list:
+    """Stages that number the categories by their ``rows`` and build the feature vector."""
+    numbered = [f"{c}_idx" for c in CATEGORICAL]
+    indexers = []
+    for c, number in zip(CATEGORICAL, numbered):
+        values = (counted.groupBy(F.col(c).cast("string").alias("value")).agg(F.sum("rows").alias("rows"))
+                  .where(F.col("value").isNotNull()).orderBy(F.desc("rows"), "value"))
+        indexers.append(StringIndexerModel.from_labels([r.value for r in values.collect()], c, number, "error"))
+    encoder = OneHotEncoder(inputCols=numbered, outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    return [indexer, encoder, assembler]
+    return [*indexers, encoder, assembler]
 
 
-def forest(trees: int = 200, seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
-                                  featureSubsetStrategy="log2", maxDepth=5, maxBins=32, impurity="gini",
-                                  bootstrap=True, seed=seed)
+def categories(model: PipelineModel) -> list[list[str]]:
+    """Car-park names and weekdays that the model saw in training, by their number."""
+    return [labels for stage in model.stages if isinstance(stage, StringIndexerModel) for labels in stage.labelsArray]
 
 
-def training_rows(features: DataFrame, label: str) -> DataFrame:
-    return features.select(*CATEGORICAL, *NUMERIC, F.col(label).cast("double").alias("label"))
+def forest(trees: int = 200, seed: int = 42) -> Forest:
+    return Forest(trees=trees, seed=seed)
 
 
 def train_forest(train: DataFrame, trees: int = 200, seed: int = 42) -> PipelineModel:
     """Fit feature stages and the occupancy-class forest as one artefact."""
-    rows = training_rows(train, "occupation").persist()
+    counted = count_rows(train, "occupation").persist()
     try:
-        return Pipeline(stages=[*feature_stages(), forest(trees, seed)]).fit(rows)
+        return Pipeline(stages=[*feature_stages(counted), forest(trees, seed)]).fit(counted)
     finally:
-        rows.unpersist()
+        counted.unpersist()
 
 
 def train_regressor(train: DataFrame) -> PipelineModel:
-    """Fit the same features to a linear regression of free spaces."""
-    rows = training_rows(train, "free").persist()
+    """Fit the same features to a linear regression of free spaces.
+
+    Rows with equal inputs have one prediction, so the least squares are those of
+    their mean, weighted by their number."""
+    rows = (train.groupBy(*CATEGORICAL, *NUMERIC)
+            .agg(F.avg("free").alias("label"), F.count(F.lit(1)).cast("double").alias("rows")).persist())
     try:
-        return Pipeline(stages=[*feature_stages(), LinearRegression(featuresCol="features", labelCol="label")]).fit(rows)
+        regression = LinearRegression(featuresCol="features", labelCol="label", weightCol="rows")
+        return Pipeline(stages=[*feature_stages(rows), regression]).fit(rows)
     finally:
         rows.unpersist()
 
@@ -104,15 +118,14 @@ def feature_model(model: PipelineModel) -> PipelineModel:
 
 def known_names(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Car-park names the model saw in training, as a one-column table."""
-    labels = model.stages[0].labelsArray[0]
-    return spark.createDataFrame([(n,) for n in labels], "name string")
+    return spark.createDataFrame([(n,) for n in categories(model)[0]], "name string")
 
 
 def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with the model's columns.  A category that training never saw
     counts as the last one, which the one-hot vector leaves out."""
     known = rows
-    for c, labels in zip(CATEGORICAL, model.stages[0].labelsArray):
+    for c, labels in zip(CATEGORICAL, categories(model)):
         seen = F.col(c).cast("string").isin(*labels)
         known = known.withColumn(f"_{c}", F.col(c)).withColumn(c, F.when(seen, F.col(c).cast("string")).otherwise(F.lit(labels[-1])))
     return model.transform(known).drop(*CATEGORICAL).withColumnsRenamed({f"_{c}": c for c in CATEGORICAL})

@@ -62,7 +62,7 @@ def backtest(features: DataFrame, weeks: int, trees: int = 200) -> DataFrame:
     past, later = dated.where(F.col("week_start") < border), dated.where(F.col("week_start") >= border)
     model = m.train_forest(past, trees, SEED)
     usual = past.groupBy("occupation").count().orderBy(F.desc("count"), "occupation").first()[0]
-    names, weekdays = model.stages[0].labelsArray
+    names, weekdays = m.categories(model)
     seen = F.col("name").isin(*names) & F.col("weekday").cast("string").isin(*weekdays)
     scored = m.predict_class(model, later.select("week_start", *INPUTS, "occupation"))
     share = lambda hit: F.avg(F.when(seen, hit.cast("int")))
