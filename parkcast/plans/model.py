@@ -116,7 +116,9 @@ def occupancy_prediction_grid(spark: SparkSession, root: str) -> DataFrame:
     """Predicted class for every known car park, weekday, hour and month."""
     model = current_model(spark, root)
     names = read_table(spark, root, "car_parks", "name").join(m.known_names(spark, model), "name", "left_semi")
-    grid = (names.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    # The list of car parks is one small file, the grid 2,016 rows for each of them.
+    spread = names.repartition(4 * spark.sparkContext.defaultParallelism, "name")
+    grid = (spread.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
             .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
             .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))))
     return m.predict_class(model, grid, "prediction_value")

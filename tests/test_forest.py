@@ -2,6 +2,9 @@ import numpy as np
 
 from parkcast.operators import forest
 from parkcast.operators import model as m
+from parkcast.plans.model import occupancy_prediction_grid
+
+from .conftest import SF0001
 
 
 def test_forest_weighs_inputs_by_their_readings(spark):
@@ -28,3 +31,7 @@ def test_votes_are_those_of_all_trees():
                       rng.random((forest.INNER + 1, forest.CLASSES))))
     inputs = np.array([rng.integers(0, n, 500) for n in (9, 7, 24, 13)], float)
     assert (forest.vote(trees, inputs) == sum(forest._shares(t, inputs) for t in trees).argmax(1)).all()
+
+
+def test_prediction_grid_is_built_by_many_tasks(spark):
+    assert occupancy_prediction_grid(spark, SF0001).rdd.getNumPartitions() > 1
