@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkcast.functions import from_wall_micros, wall_micros
-from parkcast.operators.readings import accepted, clean_readings, flatten_entities
+from parkcast.operators.readings import clean_readings, flatten_entities
 from parkcast.plans.occupancy import CLEAN_READINGS_SQL, OCCUPANCY_FEATURES_SQL, load_features
 from parkcast.session import fresh_path
 from parkcast.tables import read_table
@@ -35,15 +34,18 @@ def _hour_start(ts: str) -> Column:
 
 
 def first_landings(readings: DataFrame) -> DataFrame:
-    """One row per distinct reading, as it landed first."""
-    rest = [c for c in readings.columns if c not in READING]
-    first = F.min_by(F.struct(*rest), F.struct("landed_at"))
-    return readings.groupBy(*READING).agg(first.alias("_first")).select(*READING, "_first.*")
+    """One row per distinct reading, as it landed first, with ``accepted`` for its missing reject reason.
+
+    Only numbers, times and flags are kept beside the key, so rows are summed up by
+    hash and needn't be sorted."""
+    rows = readings.withColumn("accepted", F.col("reject_reason").isNull())
+    return rows.groupBy(*READING).agg(*[F.min_by(c, "landed_at").alias(c) for c in ("free", "ratio", "accepted")],
+                                      F.min("landed_at").alias("landed_at"))
 
 
 def summarize_hours(readings: DataFrame) -> DataFrame:
-    """Free spaces per car park and wall-clock hour, from distinct accepted readings."""
-    return accepted(readings).groupBy("name", _hour_start("ts").alias("hour_start")).agg(
+    """Free spaces per car park and wall-clock hour, from the accepted ones of distinct readings."""
+    return readings.where("accepted").groupBy("name", _hour_start("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.min("free").alias("min_free"), F.max("free").alias("max_free"),
         F.avg("free").alias("mean_free"), F.avg("ratio").alias("mean_ratio"), F.max("landed_at").alias("changed_at"))
 
@@ -76,14 +78,20 @@ def read_hours(spark: SparkSession, table: str) -> DataFrame:
     return hours.join(newest, ["reading_date", "load"], "left_semi").drop("reading_date", "load")
 
 
+def by_landing_day(feed: DataFrame) -> DataFrame:
+    """``feed`` laid out by ``landing_day``, so that reading a day reads no other day's rows."""
+    path = fresh_path(feed.sparkSession, "landings")
+    (feed.select("id", "fetched_at", "landed_at", "name", "availableSpotNumber", F.to_date("landed_at").alias("landing_day"))
+     .hint("rebalance", "landing_day").write.partitionBy("landing_day").parquet(path))
+    return feed.sparkSession.read.parquet(path)
+
+
 def build_hourly_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Load the feed into an hourly table, one landing day after the other, as a daily job would."""
     table = table or fresh_path(spark, "hourly-history")
-    feed, car_parks = read_table(spark, root, "feed_snapshots"), read_table(spark, root, "car_parks")
-    for (day,) in feed.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect():
-        # A range of the column itself, so that files of other days are skipped.
-        landed = (F.col("landed_at") >= F.lit(day)) & (F.col("landed_at") < F.lit(day + dt.timedelta(days=1)))
-        load_landings(feed.where(landed), car_parks, table)
+    feed, car_parks = by_landing_day(read_table(spark, root, "feed_snapshots")), read_table(spark, root, "car_parks")
+    for (day,) in feed.select("landing_day").distinct().orderBy("landing_day").collect():
+        load_landings(feed.where(F.col("landing_day") == day).drop("landing_day"), car_parks, table)
     return read_hours(spark, table)
 
 

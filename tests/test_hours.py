@@ -51,6 +51,13 @@ def test_hours_are_the_same_in_any_order_of_loads(spark, tmp_path, order):
     assert {r[0] for r in kept} == {None, "unavailable", "unknown_name"}
 
 
+def test_a_file_holds_landings_of_one_day(spark):
+    rows = [row for day in LANDINGS.values() for row in day]
+    feed = hours.by_landing_day(spark.createDataFrame(rows, FEED_ENTITY).coalesce(1))
+    files = feed.groupBy(F.input_file_name()).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.to_date("landed_at")).alias("days")).collect()
+    assert sum(r.rows for r in files) == len(rows) and {r.days for r in files} == {1}
+
+
 def test_a_day_is_compared_with_all_others_once(spark):
     rows = [("a", at(9, days=7 * week), 3, 9, c) for week, classes in enumerate([(3, 5, 4), (6,), (10, 10)]) for c in classes]
     rows.append(("a", at(10), 3, 10, 2))
