@@ -159,7 +159,9 @@ def train(cells: DataFrame, trees: int, seed: int) -> ForestModel:
     pairs = spark.createDataFrame(pd.DataFrame(needed, columns=["tree", "name"], dtype="int32"))
     tasks = min(trees, 4 * spark.sparkContext.defaultParallelism)
     grown = (tables.join(F.broadcast(pairs), "name").repartition(tasks, "tree")
-             .groupBy("tree").applyInPandas(grow, _TREE).orderBy("tree").collect())
+             .groupBy("tree").applyInPandas(grow, _TREE).collect())
+    # Sorting in Spark would grow every tree twice: once to sample the order, once to sort.
+    grown.sort(key=lambda t: t.tree)
     return ForestModel(trees=[[list(t.columns), list(t.cuts), list(t.votes)] for t in grown])
 
 

@@ -90,7 +90,12 @@ def forest(trees: int = 200, seed: int = 42) -> Forest:
 
 def train_forest(train: DataFrame, trees: int = 200, seed: int = 42) -> PipelineModel:
     """Fit feature stages and the occupancy-class forest as one artefact."""
-    counted = count_rows(train, "occupation").persist()
+    return fit_forest(count_rows(train, "occupation"), trees, seed)
+
+
+def fit_forest(counted: DataFrame, trees: int = 200, seed: int = 42) -> PipelineModel:
+    """:func:`train_forest` for readings that :func:`count_rows` has counted."""
+    counted = counted.persist()
     try:
         return Pipeline(stages=[*feature_stages(counted), forest(trees, seed)]).fit(counted)
     finally:

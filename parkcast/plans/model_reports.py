@@ -11,7 +11,7 @@ from parkcast.functions import free_ratio, occupancy_class, occupancy_decile
 from parkcast.operators import model as m
 from parkcast.plans.model import SEED, current_model
 from parkcast.plans.occupancy import load_features
-from parkcast.session import fresh_path
+from parkcast.session import fresh_path, materialize
 from parkcast.tables import read_table
 
 CLASSES = range(1, 11)
@@ -23,7 +23,12 @@ def _week(ts: str = "ts") -> Column:
     return F.trunc(F.to_date(ts), "week")
 
 
-def class_shift(rows: DataFrame) -> DataFrame:
+def _count(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """``rows``, how many readings have each combination of ``by``, the model's inputs and the class."""
+    return rows.groupBy(*by, *INPUTS, "occupation").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def class_shift(rows: DataFrame, count: Column | None = None) -> DataFrame:
     """How far each week's occupancy classes are from those of all weeks.
 
     ``rows`` has ``week_start`` and ``occupation``.  Returns ``week_start``,
@@ -39,6 +44,12 @@ def class_shift(rows: DataFrame) -> DataFrame:
 
 def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per week, the current model's held-out accuracy beside the shift of the classes."""
+def _share(hit: Column, among: Column | None = None) -> Column:
+    """Share of the counted readings with ``hit``, of those ``among`` which it is asked."""
+    rows = F.col("rows") if among is None else F.when(among, F.col("rows"))
+    return F.sum(hit.cast("int") * rows) / F.sum(rows)
+
+
     features = load_features(spark, root)
     _, test = m.split(features, SEED)
     scored = m.predict_class(current_model(spark, root), test.select("ts", *INPUTS, "occupation"))
@@ -53,22 +64,24 @@ def backtest(features: DataFrame, weeks: int, trees: int = 200) -> DataFrame:
 
     Rows with a car park or weekday that the training weeks lack are counted as
     ``unseen`` and not judged.  ``baseline_share`` is what guessing the training
-    weeks' most frequent class would reach."""
-    dated = features.withColumn("week_start", _week())
+    weeks' most frequent class would reach.  ``features`` is read once, to count equal
+    readings of a week."""
+    dated = materialize(_count(features, _week().alias("week_start")))
     first = dated.agg(F.min("week_start")).first()[0]
     if first is None:
         raise ValueError("no feature rows to train on")
     border = F.lit(first + dt.timedelta(weeks=weeks))
     past, later = dated.where(F.col("week_start") < border), dated.where(F.col("week_start") >= border)
-    model = m.train_forest(past, trees, SEED)
-    usual = past.groupBy("occupation").count().orderBy(F.desc("count"), "occupation").first()[0]
-    names, weekdays = m.categories(model)
-    seen = F.col("name").isin(*names) & F.col("weekday").cast("string").isin(*weekdays)
-    scored = m.predict_class(model, later.select("week_start", *INPUTS, "occupation"))
-    share = lambda hit: F.avg(F.when(seen, hit.cast("int")))
+    learned = past.groupBy(*INPUTS, F.col("occupation").cast("double").alias("label")).agg(F.sum("rows").alias("rows"))
+    model = m.fit_forest(learned, trees, SEED)
+    usual = past.groupBy("occupation").agg(F.sum("rows").alias("rows")).orderBy(F.desc("rows"), "occupation").first()[0]
+    known = m.known_names(features.sparkSession, model).withColumn("_known", F.lit(True))
+    seen = F.col("_known").isNotNull() & F.col("weekday").cast("string").isin(*m.categories(model)[1])
+    scored = m.predict_class(model, later.join(known, "name", "left"))
     return scored.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if(~seen).alias("unseen"),
-        share(F.col("prediction") == F.col("occupation")).alias("accuracy"), share(F.col("occupation") == usual).alias("baseline_share"))
+        F.sum("rows").alias("readings"), F.sum(F.when(seen, 0).otherwise(F.col("rows"))).alias("unseen"),
+        _share(F.col("prediction") == F.col("occupation"), seen).alias("accuracy"),
+        _share(F.col("occupation") == usual, seen).alias("baseline_share"))
 
 
 def backtest_model_aging(spark: SparkSession, root: str) -> DataFrame:

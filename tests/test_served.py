@@ -100,3 +100,22 @@ def test_choice_judges_both_models_on_the_same_rows(spark, small_forests, tmp_pa
     best = max(rows.values(), key=lambda r: (r.accuracy, r.target))
     assert best.chosen and len({r.rows_test for r in rows.values()}) == 1
     assert {p.name.split("-")[0] for p in tmp_path.iterdir()} == {"occupation", "free"}
+
+
+@pytest.fixture
+def watched(spark):
+    """Feature rows, and a counter of how often one of them is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def pass_on(hour):
+        read.add(1)
+        return hour
+
+    features = load_features(spark, SF0001)
+    return features.withColumn("hour", F.udf(pass_on, "int")("hour")), read, features.count()
+
+
+def test_backtest_reads_the_feed_once(watched, small_forests):
+    features, read, rows = watched
+    model_reports.backtest(features, 4).collect()
+    assert read.value == rows
