@@ -107,8 +107,13 @@ def train_regressor(train: DataFrame) -> PipelineModel:
 
     Rows with equal inputs have one prediction, so the least squares are those of
     their mean, weighted by their number."""
-    rows = (train.groupBy(*CATEGORICAL, *NUMERIC)
-            .agg(F.avg("free").alias("label"), F.count(F.lit(1)).cast("double").alias("rows")).persist())
+    return fit_regressor(train.groupBy(*CATEGORICAL, *NUMERIC)
+                         .agg(F.avg("free").alias("label"), F.count(F.lit(1)).cast("double").alias("rows")))
+
+
+def fit_regressor(rows: DataFrame) -> PipelineModel:
+    """:func:`train_regressor` for one row per distinct input: ``label``, the mean of its ``rows`` readings."""
+    rows = rows.persist()
     try:
         regression = LinearRegression(featuresCol="features", labelCol="label", weightCol="rows")
         return Pipeline(stages=[*feature_stages(rows), regression]).fit(rows)

@@ -94,19 +94,25 @@ def choose_serving_model(spark: SparkSession, root: str, store: str | None = Non
 
     Free spaces become a class by the car park's capacity, so both are judged on one
     scale.  Each model is saved as a version named for its target in ``store``, a
-    new one by default; which of them serves is left to the caller."""
+    new one by default; which of them serves is left to the caller.  The feed is read
+    once, to count equal readings."""
     store = store or fresh_path(spark, "model-choice")
-    train, test = m.split(load_features(spark, root), SEED)
-    by_class, by_free = m.train_forest(train, seed=SEED), m.train_regressor(train)
+    features = load_features(spark, root)
+    counted = materialize(features.groupBy(m.split_side(features.columns, SEED).alias("side"), *INPUTS, "occupation")
+                          .agg(F.count(F.lit(1)).alias("rows"), F.sum("free").alias("free")))
+    train, test = counted.where("side = 'train'"), counted.where("side = 'test'")
+    by_class = m.fit_forest(train.select(*INPUTS, F.col("occupation").cast("double").alias("label"), "rows"), seed=SEED)
+    by_free = m.fit_regressor(train.groupBy(*INPUTS).agg(
+        (F.sum("free") / F.sum("rows")).alias("label"), F.sum("rows").cast("double").alias("rows")))
     for target, model in (("occupation", by_class), ("free", by_free)):
         m.save_version(model, store, f"{target}-1-")
-    rows = test.select(*INPUTS, "occupation").join(read_table(spark, root, "car_parks", "name", "capacity"), "name")
+    rows = test.select(*INPUTS, "occupation", "rows").join(read_table(spark, root, "car_parks", "name", "capacity"), "name")
     both = m.predict_free(by_free, m.predict_class(by_class, rows, "by_class"))
     held = F.least(F.greatest(occupancy_class(occupancy_decile(free_ratio("predicted_free", "capacity"))), F.lit(1)), F.lit(10))
     guesses = F.array(F.struct(F.lit("occupation").alias("target"), F.col("by_class").alias("guess")),
                       F.struct(F.lit("free").alias("target"), held.alias("guess")))
-    report = both.select("occupation", F.inline(guesses)).groupBy("target").agg(
-        F.count(F.lit(1)).alias("rows_test"), F.avg((F.col("guess") == F.col("occupation")).cast("int")).alias("accuracy"),
-        F.avg(F.abs(F.col("guess") - F.col("occupation"))).alias("mean_class_error"))
+    report = both.select("occupation", "rows", F.inline(guesses)).groupBy("target").agg(
+        F.sum("rows").alias("rows_test"), _share(F.col("guess") == F.col("occupation")).alias("accuracy"),
+        _share(F.abs(F.col("guess") - F.col("occupation"))).alias("mean_class_error"))
     best = Window.orderBy(F.desc("accuracy"), F.desc("target"))  # two rows; 'occupation' wins a tie
     return report.withColumn("chosen", F.row_number().over(best) == 1)

@@ -119,3 +119,10 @@ def test_backtest_reads_the_feed_once(watched, small_forests):
     features, read, rows = watched
     model_reports.backtest(features, 4).collect()
     assert read.value == rows
+
+
+def test_choice_reads_the_feed_once(spark, watched, small_forests, monkeypatch, tmp_path):
+    features, read, rows = watched
+    monkeypatch.setattr(model_reports, "load_features", lambda *_: features)
+    model_reports.choose_serving_model(spark, SF0001, str(tmp_path)).collect()
+    assert read.value == rows
