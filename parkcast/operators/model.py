@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.functions import round_prediction
@@ -166,10 +166,14 @@ def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFram
             .unionByName(unknown.withColumn("reject_reason", F.lit("unknown_name"))))
 
 
-def accuracy_report(predictions: DataFrame, label: str = "occupation", prediction: str = "prediction") -> DataFrame:
-    """One row: held-out rows, accuracy and the most frequent class's share."""
-    per_class = predictions.groupBy(label).agg(F.count(F.lit(1)).alias("n"),
-                                               F.sum((F.col(prediction) == F.col(label)).cast("long")).alias("hits"))
+def accuracy_report(predictions: DataFrame, label: str = "occupation", prediction: str = "prediction",
+                    rows: Column | None = None) -> DataFrame:
+    """One row: held-out rows, accuracy and the most frequent class's share.
+
+    ``rows`` tells how many readings a row stands for, one by default."""
+    rows = F.lit(1) if rows is None else rows
+    per_class = predictions.groupBy(label).agg(F.sum(rows).alias("n"),
+                                               F.sum((F.col(prediction) == F.col(label)).cast("long") * rows).alias("hits"))
     return per_class.agg(F.sum("n").alias("rows_test"), (F.sum("hits") / F.sum("n")).alias("accuracy"),
                          (F.max("n") / F.sum("n")).alias("majority_share"))
 

@@ -87,10 +87,12 @@ def train_occupancy_forest(spark: SparkSession, root: str, store: str | None = N
 
 
 def evaluate_occupancy_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out accuracy of the current model beside the majority share."""
+    """Held-out accuracy of the current model beside the majority share.
+
+    Equal readings are counted first, so each input is predicted once."""
     _, test = _sides(spark, root)
-    rows = test.select("name", "weekday", "hour", "month", "occupation")
-    return m.accuracy_report(m.predict_class(current_model(spark, root), rows))
+    counted = m.count_rows(test, "occupation")
+    return m.accuracy_report(m.predict_class(current_model(spark, root), counted), "label", rows=F.col("rows"))
 
 
 def train_free_space_regressor(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -126,3 +126,15 @@ def test_choice_reads_the_feed_once(spark, watched, small_forests, monkeypatch,
     monkeypatch.setattr(model_reports, "load_features", lambda *_: features)
     model_reports.choose_serving_model(spark, SF0001, str(tmp_path)).collect()
     assert read.value == rows
+
+
+def test_evaluation_predicts_equal_readings_once(spark, small_forests, monkeypatch):
+    features, predict, given = load_features(spark, SF0001), m.predict_class, []
+    forest = m.train_forest(features)
+    monkeypatch.setattr(model_jobs, "_sides", lambda *_: (features, features.unionByName(features)))
+    monkeypatch.setattr(model_jobs, "current_model", lambda *_: forest)
+    monkeypatch.setattr(m, "predict_class", lambda model, rows: given.append(rows.count()) or predict(model, rows))
+    report = model_jobs.evaluate_occupancy_model(spark, SF0001).first()
+    plain = m.accuracy_report(predict(forest, features)).first()
+    assert (report.rows_test, report.accuracy, report.majority_share) == (2 * plain.rows_test, plain.accuracy, plain.majority_share)
+    assert given == [features.select("name", "weekday", "hour", "month", "occupation").distinct().count()]
