@@ -31,31 +31,36 @@ def _count(rows: DataFrame, *by: str | Column) -> DataFrame:
 def class_shift(rows: DataFrame, count: Column | None = None) -> DataFrame:
     """How far each week's occupancy classes are from those of all weeks.
 
-    ``rows`` has ``week_start`` and ``occupation``.  Returns ``week_start``,
+    ``rows`` has ``week_start`` and ``occupation``; ``count`` tells how many readings a
+    row stands for, one by default.  Returns ``week_start``,
     ``readings`` and ``class_shift``: half the summed differences of the class
     shares, 0 if they are alike and 1 if no class is in both."""
+    count = F.lit(1) if count is None else count
     weeks = rows.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("readings"), *[F.count_if(F.col("occupation") == c).alias(f"_{c}") for c in CLASSES])
+        F.sum(count).alias("readings"), *[F.sum(F.when(F.col("occupation") == c, count).otherwise(0)).alias(f"_{c}") for c in CLASSES])
     every = Window.partitionBy()  # one row per week
     total = F.sum("readings").over(every)
     apart = [F.abs(F.col(f"_{c}") / F.col("readings") - F.sum(f"_{c}").over(every) / total) for c in CLASSES]
     return weeks.select("week_start", "readings", (sum(apart[1:], apart[0]) / 2).alias("class_shift"))
 
 
-def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per week, the current model's held-out accuracy beside the shift of the classes."""
 def _share(hit: Column, among: Column | None = None) -> Column:
     """Share of the counted readings with ``hit``, of those ``among`` which it is asked."""
     rows = F.col("rows") if among is None else F.when(among, F.col("rows"))
     return F.sum(hit.cast("int") * rows) / F.sum(rows)
 
 
+def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, the current model's held-out accuracy beside the shift of the classes.
+
+    The feed is read once, to count equal readings of a week."""
     features = load_features(spark, root)
-    _, test = m.split(features, SEED)
-    scored = m.predict_class(current_model(spark, root), test.select("ts", *INPUTS, "occupation"))
-    hits = scored.groupBy(_week().alias("week_start")).agg(
-        F.count(F.lit(1)).alias("rows_test"), F.avg((F.col("prediction") == F.col("occupation")).cast("int")).alias("accuracy"))
-    return (class_shift(features.select(_week().alias("week_start"), "occupation")).join(hits, "week_start", "left")
+    side = m.split_side(features.columns, SEED).alias("side")
+    counted = materialize(_count(features, _week().alias("week_start"), side))
+    scored = m.predict_class(current_model(spark, root), counted.where("side = 'test'"))
+    hits = scored.groupBy("week_start").agg(
+        F.sum("rows").alias("rows_test"), _share(F.col("prediction") == F.col("occupation")).alias("accuracy"))
+    return (class_shift(counted, F.col("rows")).join(hits, "week_start", "left")
             .select("week_start", "readings", "class_shift", F.coalesce("rows_test", F.lit(0)).alias("rows_test"), "accuracy"))
 
 

@@ -138,3 +138,12 @@ def test_evaluation_predicts_equal_readings_once(spark, small_forests, monkeypat
     plain = m.accuracy_report(predict(forest, features)).first()
     assert (report.rows_test, report.accuracy, report.majority_share) == (2 * plain.rows_test, plain.accuracy, plain.majority_share)
     assert given == [features.select("name", "weekday", "hour", "month", "occupation").distinct().count()]
+
+
+def test_drift_report_reads_the_feed_once(spark, watched, small_forests, monkeypatch):
+    features, read, rows = watched
+    forest = m.train_forest(load_features(spark, SF0001))
+    monkeypatch.setattr(model_reports, "load_features", lambda *_: features)
+    monkeypatch.setattr(model_reports, "current_model", lambda *_: forest)
+    model_reports.model_drift_report(spark, SF0001).collect()
+    assert read.value == rows
