@@ -134,11 +134,15 @@ def known_names(spark: SparkSession, model: PipelineModel) -> DataFrame:
 def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with the model's columns.  A category that training never saw
     counts as the last one, which the one-hot vector leaves out."""
-    known = rows
-    for c, labels in zip(CATEGORICAL, categories(model)):
-        seen = F.col(c).cast("string").isin(*labels)
-        known = known.withColumn(f"_{c}", F.col(c)).withColumn(c, F.when(seen, F.col(c).cast("string")).otherwise(F.lit(labels[-1])))
-    return model.transform(known).drop(*CATEGORICAL).withColumnsRenamed({f"_{c}": c for c in CATEGORICAL})
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            # The indexer looks names up in a table; an expression that lists thousands of them is slow to plan.
+            last, number = len(stage.labels) - 1, stage.getOutputCol()
+            rows = stage.copy({stage.handleInvalid: "keep"}).transform(rows)
+            rows = rows.withColumn(number, F.least(number, F.lit(float(last))))
+        else:
+            rows = stage.transform(rows)
+    return rows
 
 
 def predict_class(model: PipelineModel, rows: DataFrame, out: str = "prediction") -> DataFrame:

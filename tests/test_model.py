@@ -49,3 +49,11 @@ def test_regressor_beats_the_mean(spark):
     err = scored.agg(F.avg(F.abs(F.col("predicted_free") - F.col("free"))),
                      F.avg(F.abs(F.lit(mean_free) - F.col("free")))).first()
     assert err[0] <= err[1]
+
+
+def test_scoring_plan_does_not_list_the_names(spark, capsys):
+    f = load_features(spark, SF0001)
+    model = m.train_forest(f, trees=3)
+    m.score_requests(spark, model, f.select("name", "weekday", "hour", "month")).explain(True)
+    plan = capsys.readouterr().out
+    assert "prediction_value" in plan and not [n for n in m.categories(model)[0] if n in plan]
