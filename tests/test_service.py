@@ -73,3 +73,10 @@ def test_every_table_has_each_submission_once(spark, forest, tmp_path, monkeypat
     messages = read_batches(spark, f"{out}/messages").collect()
     assert Counter((r.socket_id, r.prediction_id, r.prediction_value) for r in messages) == Counter(
         (r.socket_id, r.prediction_id, r.prediction_value) for r in outcomes if r.outcome == "delivered")
+
+
+def test_decision_plan_does_not_list_the_names(spark, forest, capsys):
+    form, sessions = read_table(spark, SF0001, "form_submissions"), read_table(spark, SF0001, "sessions")
+    service.decide(spark, forest, form, sessions).explain(True)
+    plan = capsys.readouterr().out
+    assert "prediction_value" in plan and not [n for n in m.categories(forest)[0] if n in plan]
