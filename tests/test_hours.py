@@ -11,6 +11,7 @@ from parkcast.plans import forecasts, hours
 from parkcast.plans import model as model_jobs
 from parkcast.plans.occupancy import load_features
 from parkcast.sources.feed import FEED_ENTITY
+from parkcast.tables import read_table
 
 from .conftest import SF0001
 
@@ -104,3 +105,12 @@ def test_an_hour_later_needs_a_fresh_reading(spark):
     slots = [("a", at(9), 3, 0.7, 0), ("a", at(10), 5, 0.5, 14), ("a", at(11), 5, 0.5, 15)]
     series = spark.createDataFrame(slots, "name string, slot timestamp_ntz, occupation int, ratio double, age_minutes long")
     assert {r.slot: r.actual for r in forecasts.with_next_hour(series).collect()} == {at(9): 5, at(10): None, at(11): None}
+
+
+def test_ranking_plan_does_not_list_the_names(spark, capsys):
+    features = load_features(spark, SF0001)
+    model = m.train_forest(features, trees=3)
+    days = features.select("name", F.year("ts").alias("year"), "month", "day", "hour")
+    forecasts.rank_car_parks(days, read_table(spark, SF0001, "car_parks"), model).explain(True)
+    plan = capsys.readouterr().out
+    assert "prediction_value" in plan and not [n for n in m.categories(model)[0] if n in plan]
