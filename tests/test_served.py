@@ -107,12 +107,12 @@ def watched(spark):
     """Feature rows, and a counter of how often one of them is read."""
     read = spark.sparkContext.accumulator(0)
 
-    def pass_on(hour):
+    def pass_on(occupation):
         read.add(1)
-        return hour
+        return occupation
 
     features = load_features(spark, SF0001)
-    return features.withColumn("hour", F.udf(pass_on, "int")("hour")), read, features.count()
+    return features.withColumn("occupation", F.udf(pass_on, "int")("occupation")), read, features.count()
 
 
 def test_backtest_reads_the_feed_once(watched, small_forests):
