@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
@@ -155,8 +156,9 @@ def train(cells: DataFrame, trees: int, seed: int) -> ForestModel:
     pack = F.collect_list(F.col("rows") * (1 << 16) + F.col("cell")).alias("cells")
     every = packed.groupBy("cell").agg(F.sum("rows").alias("rows")).agg(pack).select(F.lit(ALL_NAMES).alias("name"), "cells")
     tables = packed.groupBy("name").agg(pack).unionByName(every)
-    needed = [(t, n) for t in range(trees) for n in [ALL_NAMES, *np.unique(tried[t][tried[t] < names - 1]).tolist()]]
-    pairs = spark.createDataFrame(pd.DataFrame(needed, columns=["tree", "name"], dtype="int32"))
+    needed = [np.array([ALL_NAMES, *np.unique(tree[tree < names - 1])], np.int32) for tree in tried]
+    # An Arrow table goes to Spark as it is; rows would be converted one by one.
+    pairs = spark.createDataFrame(pa.table({"tree": np.repeat(np.arange(trees, dtype=np.int32), [len(n) for n in needed]), "name": np.concatenate(needed)}))
     tasks = min(trees, 4 * spark.sparkContext.defaultParallelism)
     grown = (tables.join(F.broadcast(pairs), "name").repartition(tasks, "tree")
              .groupBy("tree").applyInPandas(grow, _TREE).collect())

@@ -6,6 +6,7 @@ from parkcast.functions import (
     format_stamp, half_hour, hour_label, occupancy_class, occupancy_decile, parse_int, parse_stamp,
     round_prediction, type_tag, weekday, weekday_name,
 )
+from parkcast.functions.scalar import round_half_away
 
 
 def one_col(spark, values, typ="string"):
@@ -63,3 +64,11 @@ def test_extreme_values_give_null_not_errors(spark):
     df = spark.createDataFrame([(2147483647, 1)], "free int, capacity int")
     got = df.select(occupancy_class(occupancy_decile(F.col("free") / F.col("capacity")))).first()[0]
     assert got is None
+
+
+def test_rounding_makes_no_decimals(spark, capsys):
+    values = [0.5, -0.5, 1.5, 2.5, -2.5, 0.49999999999999994, 2.4999999999999996, -0.0, 7.2, 2147483646.5, 1e10, -1e300, float("nan"), None]
+    df = one_col(spark, values, "double").select(round_half_away(F.col("v")).alias("got"), F.round("v").try_cast("int").alias("expected"))
+    assert [r.got for r in df.collect()] == [r.expected for r in df.collect()]
+    one_col(spark, values, "double").select(occupancy_decile("v"), half_hour("v")).explain()
+    assert "round(" not in capsys.readouterr().out

@@ -114,3 +114,12 @@ def test_ranking_plan_does_not_list_the_names(spark, capsys):
     forecasts.rank_car_parks(days, read_table(spark, SF0001, "car_parks"), model).explain(True)
     plan = capsys.readouterr().out
     assert "prediction_value" in plan and not [n for n in m.categories(model)[0] if n in plan]
+
+
+def test_cities_are_predicted_by_many_tasks(spark, monkeypatch):
+    features = load_features(spark, SF0001)
+    days = features.select("name", F.year("ts").alias("year"), "month", "day", "hour")
+    predict, tasks = m.predict_class, []
+    monkeypatch.setattr(m, "predict_class", lambda model, rows, *out: tasks.append(rows.rdd.getNumPartitions()) or predict(model, rows, *out))
+    forecasts.rank_car_parks(days, read_table(spark, SF0001, "car_parks"), m.train_forest(features, trees=3))
+    assert tasks == [4 * spark.sparkContext.defaultParallelism]
