@@ -127,7 +127,9 @@ def score_request_stream(spark: SparkSession, model: PipelineModel, landing: str
     rows = read_notification_stream(spark, landing, max_files_per_trigger=files_per_trigger)
 
     def score(df: DataFrame, batch_id: int) -> None:
-        result = score_decoded(spark, model, decode_requests(df)).persist()
+        # Bodies are slow to parse, and good and bad requests go different ways.
+        decoded = decode_requests(df).persist()
+        result = score_decoded(spark, model, decoded).persist()
         try:
             write_batch(result, f"{out}/responses", batch_id)
             updates = encode_responses(result.where(F.col("reject_reason").isNull())
@@ -135,6 +137,7 @@ def score_request_stream(spark: SparkSession, model: PipelineModel, landing: str
             write_batch(updates, f"{out}/updates", batch_id)
         finally:
             result.unpersist()
+            decoded.unpersist()
 
     writer = rows.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)
