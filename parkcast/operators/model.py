@@ -72,8 +72,9 @@ def feature_stages(counted: DataFrame) -> list:
     indexers = []
     for c, number in zip(CATEGORICAL, numbered):
         values = (counted.groupBy(F.col(c).cast("string").alias("value")).agg(F.sum("rows").alias("rows"))
-                  .where(F.col("value").isNotNull()).orderBy(F.desc("rows"), "value"))
-        indexers.append(StringIndexerModel.from_labels([r.value for r in values.collect()], c, number, "error"))
+                  .where(F.col("value").isNotNull()))
+        ranked = sorted(values.collect(), key=lambda r: (-r.rows, r.value))
+        indexers.append(StringIndexerModel.from_labels([r.value for r in ranked], c, number, "error"))
     encoder = OneHotEncoder(inputCols=numbered, outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     return [*indexers, encoder, assembler]
@@ -162,12 +163,10 @@ def score_requests(spark: SparkSession, model: PipelineModel, requests: DataFram
     name the model knows; others get ``reject_reason`` 'unknown_name'."""
     # Bounded by the model's vocabulary, which the driver already holds.
     known = known_names(spark, model).withColumn("_known", F.lit(True))
-    marked = requests.join(known, "name", "left")
-    scored = predict_class(model, marked.where(F.col("_known").isNotNull()).drop("_known"), "prediction_value")
-    unknown = (marked.where(F.col("_known").isNull()).drop("_known")
-               .withColumn("prediction_value", F.lit(None).cast("int")))
-    return (scored.withColumn("reject_reason", F.lit(None).cast("string"))
-            .unionByName(unknown.withColumn("reject_reason", F.lit("unknown_name"))))
+    # All are predicted, so that the requests are read once; guesses for unknown names are dropped.
+    scored = predict_class(model, requests.join(known, "name", "left"), "prediction_value")
+    return (scored.withColumn("prediction_value", F.when(F.col("_known"), F.col("prediction_value")))
+            .withColumn("reject_reason", F.when(F.col("_known").isNull(), "unknown_name")).drop("_known"))
 
 
 def accuracy_report(predictions: DataFrame, label: str = "occupation", prediction: str = "prediction",

@@ -57,3 +57,18 @@ def test_scoring_plan_does_not_list_the_names(spark, capsys):
     m.score_requests(spark, model, f.select("name", "weekday", "hour", "month")).explain(True)
     plan = capsys.readouterr().out
     assert "prediction_value" in plan and not [n for n in m.categories(model)[0] if n in plan]
+
+
+def test_scoring_reads_requests_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def pass_on(hour):
+        read.add(1)
+        return hour
+
+    f = load_features(spark, SF0001).select("name", "weekday", "hour", "month")
+    model = m.train_forest(load_features(spark, SF0001), trees=3)
+    asked = f.limit(50).unionByName(f.limit(5).withColumn("name", F.lit("unseen"))).localCheckpoint()
+    rows = m.score_requests(spark, model, asked.withColumn("hour", F.udf(pass_on, "int")("hour"))).collect()
+    assert read.value == len(rows) == 55
+    assert {(r.name == "unseen", r.prediction_value is None, r.reject_reason) for r in rows} == {(False, False, None), (True, True, "unknown_name")}
