@@ -6,7 +6,9 @@ evidence for fixing the feed, the capacity list, or partition completeness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkcast.functions import format_stamp, micros_between, minutes_between, parse_int, seconds_between
@@ -141,12 +143,20 @@ FROM l WHERE fetched_at > prev + INTERVAL 60 MINUTE
 
 def feed_gaps(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
     """Stretches longer than ``minutes`` in which a feed entity sent nothing."""
-    d = read_table(spark, root, "feed_snapshots", "id", "fetched_at").distinct()
-    p = with_previous(d, ["id"], ["fetched_at"], ["fetched_at"], F.to_date("fetched_at"))
-    gap = p.where(micros_between("prev_fetched_at", "fetched_at") > minutes * 60_000_000)
-    return gap.select(F.col("id").alias("entity_id"), F.col("prev_fetched_at").alias("gap_start"),
-                      F.col("fetched_at").alias("gap_end"),
-                      minutes_between("prev_fetched_at", "fetched_at").alias("gap_minutes"))
+    return find_gaps(read_table(spark, root, "feed_snapshots", "id", "fetched_at"), minutes)
+
+
+def find_gaps(feed: DataFrame, minutes: int) -> DataFrame:
+    """Gaps longer than ``minutes`` between the ``fetched_at`` of each ``id``.
+
+    No gap fits into a window of that length, so each window is reduced to its first and
+    last time.  What is left of an entity depends on the length of its history only,
+    however often it sends."""
+    window = F.window("fetched_at", f"{minutes} minutes").getField("start").alias("_window")
+    ends = feed.groupBy("id", window).agg(F.min("fetched_at").alias("gap_end"), F.max("fetched_at").alias("_last"))
+    follow = ends.withColumn("gap_start", F.lag("_last").over(Window.partitionBy("id").orderBy("_window")))
+    return follow.where(micros_between("gap_start", "gap_end") > minutes * 60_000_000).select(
+        F.col("id").alias("entity_id"), "gap_start", "gap_end", minutes_between("gap_start", "gap_end").alias("gap_minutes"))
 
 
 STUCK_SENSOR_RUNS_SQL = """
