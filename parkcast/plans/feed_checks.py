@@ -49,6 +49,8 @@ GROUP BY id, fetched_at, name.value, availableSpotNumber.value HAVING COUNT(*) >
 """
 
 READING_KEY = ("entity_id", "fetched_at", "name", "free_text")
+#: Readings that one task sorts, about.
+TASK_ROWS = 500_000
 
 
 def _reading_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -78,10 +80,13 @@ FROM (SELECT id AS entity_id, fetched_at, name.value AS name, availableSpotNumbe
 
 def dedupe_readings(rows: DataFrame) -> DataFrame:
     """One row per distinct reading, keeping its earliest landing (least
-    ``landed_at``, then least ``source_file``).  An aggregation, so partial
-    aggregation collapses retried copies before the shuffle."""
+    ``landed_at``, then least ``source_file``).
+
+    Such a choice sorts the rows of a task by reading.  They are therefore dealt out
+    first, to as many tasks as keep each one's share about the same for any log."""
     first = F.min_by(F.struct("source_file", "landed_at"), F.struct("landed_at", "source_file"))
-    return (rows.groupBy(*READING_KEY).agg(first.alias("_first"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+    return (rows.repartition(tasks, *READING_KEY).groupBy(*READING_KEY).agg(first.alias("_first"))
             .select(*READING_KEY, format_stamp("fetched_at").alias("stamp"),
                     F.col("_first").getField("source_file").alias("source_file"),
                     F.col("_first").getField("landed_at").alias("landed_at")))

@@ -18,3 +18,12 @@ def test_gaps_between_windows(spark, capsys):
     assert {tuple(r) for r in gaps.collect()} == expected != set() and gaps.count() == len(expected)
     gaps.explain()
     assert "SortAggregate" not in capsys.readouterr().out  # it would sort every reading
+
+
+def test_long_logs_are_deduplicated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed_checks, "TASK_ROWS", 10)
+    rows = [("e", T0 + dt.timedelta(minutes=i % 300), "a", "5", f"{i // 300}.json", T0 + dt.timedelta(days=1, minutes=i)) for i in range(600)]
+    kept = feed_checks.dedupe_readings(spark.createDataFrame(
+        rows, "entity_id string, fetched_at timestamp_ntz, name string, free_text string, source_file string, landed_at timestamp_ntz"))
+    assert kept.rdd.getNumPartitions() == 60
+    assert [r.source_file for r in kept.collect()] == ["0.json"] * 300
